@@ -65,7 +65,7 @@ def parse_feed_column(name: str, c: ColumnOrName | None = None) -> Column:
     elif name == "fico":
         value = F.regexp_extract(t, pattern, 1).try_cast("int")
     elif kind == "date":
-        value = F.try_to_date(t, F.lit("yyyy-MM-dd"))
+        value = F.try_to_date(t, "yyyy-MM-dd")
     else:
         value = t.try_cast(kind)
     return F.when(ok, value)
