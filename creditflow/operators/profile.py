@@ -39,42 +39,54 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def global_running_sum(df: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the running total of ``value`` in ``order_by`` order, inclusive.
+def global_running_sum(
+    df: DataFrame, order_by: Sequence[str], value: str | Sequence[str], name: str | Sequence[str]
+) -> DataFrame:
+    """Add running totals of ``value`` column(s) in ``order_by`` order, inclusive, as ``name``.
 
     Range partitioning and a per-partition sort put the rows in order; each
     partition sums its own rows (pandas ``cumsum`` over Arrow batches); the
-    partition totals (one number per partition) then give each partition's
-    offset. The intermediate is checkpointed so both passes see the same
-    layout.
+    partition totals (one number per partition and column) then give each
+    partition's offset. The intermediate is checkpointed so both passes see
+    the same layout.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__pid", F.spark_partition_id())
     )
-    schema = StructType([*ranged.schema.fields, StructField(name, LongType())])
+    schema = StructType([*ranged.schema.fields, *[StructField(o, LongType()) for o in names]])
 
     def local_sums(batches):
-        acc = 0
+        acc = [0] * len(values)
         for pdf in batches:
-            sums = pdf[value].astype("int64").cumsum() + acc
-            if len(sums):
-                acc = int(sums.iloc[-1])
-            pdf[name] = sums
+            for i, (v, o) in enumerate(zip(values, names)):
+                sums = pdf[v].astype("int64").cumsum() + acc[i]
+                if len(sums):
+                    acc[i] = int(sums.iloc[-1])
+                pdf[o] = sums
             yield pdf
 
     local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
-    totals = {r["__pid"]: r["t"] for r in local.groupBy("__pid").agg(F.max(name).alias("t")).collect()}
-    offsets, running = [], 0
-    for pid in range(max(totals, default=-1) + 1):
-        offsets.append(running)
-        running += totals.get(pid, 0) or 0
-    if not offsets:
+    totals = {
+        r["__pid"]: r
+        for r in local.groupBy("__pid").agg(*[F.max(o).alias(o) for o in names]).collect()
+    }
+    last = max(totals, default=-1)
+    if last < 0:
         return local.drop("__pid")
-    offset = F.array(*[F.lit(o).cast("bigint") for o in offsets])[F.col("__pid")]
-    return local.withColumn(name, F.col(name) + offset).drop("__pid")
+    out = local
+    for o in names:
+        offsets, running = [], 0
+        for pid in range(last + 1):
+            offsets.append(running)
+            running += (totals[pid][o] or 0) if pid in totals else 0
+        offset = F.array(*[F.lit(x).cast("bigint") for x in offsets])[F.col("__pid")]
+        out = out.withColumn(o, F.col(o) + offset)
+    return out.drop("__pid")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
