@@ -168,7 +168,8 @@ def run_classify_smote(
         fitted = forest_pipeline(features, None, (), LABEL, num_trees, max_depth, seed, "weight").fit(weighted)
         model = PipelineModel(stages=[enc, *fitted.stages])
         save_model(model, model_uri)
-        report = _materialize(report_rows(spark, score(model, test.drop(*features)), auc=True))
+        indicators = [f for f in features if f not in LOAN_FEATURE_COLUMNS]
+        report = _materialize(report_rows(spark, score(model, test.drop(*indicators)), auc=True))
         minority.unpersist()
     finally:
         split.unpersist()
