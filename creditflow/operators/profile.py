@@ -40,16 +40,26 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def global_running_sum(
-    df: DataFrame, order_by: Sequence[str], value: str | Sequence[str], name: str | Sequence[str]
+    df: DataFrame,
+    order_by: Sequence[str],
+    value: str | Sequence[str],
+    name: str | Sequence[str],
+    op: str = "sum",
 ) -> DataFrame:
-    """Add running totals of ``value`` column(s) in ``order_by`` order, inclusive, as ``name``.
+    """Add running totals (``op='sum'``) or running maxima (``op='max'``) of ``value`` column(s).
+
+    Totals include the current row. Maxima exclude it: each row gets the
+    greatest value among the rows before it in ``order_by`` order (NULL for
+    the first row), which is what "the greatest value seen earlier" needs.
 
     Range partitioning and a per-partition sort put the rows in order; each
-    partition sums its own rows (pandas ``cumsum`` over Arrow batches); the
-    partition totals (one number per partition and column) then give each
-    partition's offset. The intermediate is checkpointed so both passes see
-    the same layout.
+    partition scans its own rows (pandas over Arrow batches); the partition
+    results (one number per partition and column) then give each partition's
+    offset. The intermediate is checkpointed so both passes see the same
+    layout.
     """
+    if op not in ("sum", "max"):
+        raise ValueError(f"unknown op {op!r}")
     values = [value] if isinstance(value, str) else list(value)
     names = [name] if isinstance(name, str) else list(name)
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -58,35 +68,57 @@ def global_running_sum(
         .sortWithinPartitions(*order_by)
         .withColumn("__pid", F.spark_partition_id())
     )
-    schema = StructType([*ranged.schema.fields, *[StructField(o, LongType()) for o in names]])
+    schema = StructType([
+        *ranged.schema.fields,
+        *[StructField(o, LongType()) for o in names],
+        *[StructField(f"{o}__part", LongType()) for o in names],
+    ])
 
-    def local_sums(batches):
-        acc = [0] * len(values)
+    def local_scan(batches):
+        import pandas as pd
+
+        acc = [None] * len(values)
         for pdf in batches:
             for i, (v, o) in enumerate(zip(values, names)):
-                sums = pdf[v].astype("int64").cumsum() + acc[i]
-                if len(sums):
-                    acc[i] = int(sums.iloc[-1])
-                pdf[o] = sums
+                col = pdf[v].astype("float64")
+                if op == "sum":
+                    run = col.fillna(0).cumsum() + (acc[i] or 0)
+                    out = run
+                    last = run.iloc[-1] if len(run) else acc[i]
+                else:
+                    run = col.cummax()
+                    if acc[i] is not None:
+                        run = run.clip(lower=acc[i]).fillna(acc[i])
+                    out = run.shift(1)
+                    if len(out):
+                        out.iloc[0] = acc[i] if acc[i] is not None else float("nan")
+                    last = run.iloc[-1] if len(run) and pd.notna(run.iloc[-1]) else acc[i]
+                acc[i] = None if last is None or pd.isna(last) else float(last)
+                pdf[o] = out.astype("Int64")
+                pdf[f"{o}__part"] = pd.array([None if acc[i] is None else int(acc[i])] * len(pdf), dtype="Int64")
             yield pdf
 
-    local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
-    totals = {
+    local = ranged.mapInPandas(local_scan, schema).checkpoint(eager=True)
+    agg = F.max if op == "max" else F.max  # the last running value of a partition is its greatest
+    parts = {
         r["__pid"]: r
-        for r in local.groupBy("__pid").agg(*[F.max(o).alias(o) for o in names]).collect()
+        for r in local.groupBy("__pid").agg(*[agg(f"{o}__part").alias(o) for o in names]).collect()
     }
-    last = max(totals, default=-1)
-    if last < 0:
-        return local.drop("__pid")
+    last = max(parts, default=-1)
     out = local
     for o in names:
-        offsets, running = [], 0
+        offsets, running = [], None
         for pid in range(last + 1):
             offsets.append(running)
-            running += (totals[pid][o] or 0) if pid in totals else 0
-        offset = F.array(*[F.lit(x).cast("bigint") for x in offsets])[F.col("__pid")]
-        out = out.withColumn(o, F.col(o) + offset)
-    return out.drop("__pid")
+            v = parts[pid][o] if pid in parts else None
+            if v is not None:
+                running = v if running is None else (running + v if op == "sum" else max(running, v))
+        offset = F.array(*[F.lit(x).cast("bigint") for x in offsets])[F.col("__pid")] if offsets else F.lit(None)
+        if op == "sum":
+            out = out.withColumn(o, F.col(o) + F.coalesce(offset, F.lit(0)))
+        else:
+            out = out.withColumn(o, F.greatest(F.col(o), offset))
+    return out.drop("__pid", *[f"{o}__part" for o in names])
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:

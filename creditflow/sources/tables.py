@@ -30,3 +30,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/creditflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, uri: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists, on any Hadoop-compatible file system."""
+    fs, path = _fs_path(spark, uri)
+    return bool(fs.exists(path))
+
+
+def list_folders(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the sub-folders of ``uri`` (empty when it does not exist)."""
+    fs, path = _fs_path(spark, uri)
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
