@@ -134,7 +134,15 @@ FROM typed WHERE NOT rejected
 LATEST_LOAN_STATE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST,
-                                             purpose ASC NULLS LAST) AS rn
+                                             purpose ASC NULLS LAST, member_id ASC NULLS LAST,
+                                             int_rate ASC NULLS LAST, installment ASC NULLS LAST,
+                                             log_annual_inc ASC NULLS LAST, dti ASC NULLS LAST,
+                                             fico ASC NULLS LAST, revol_util ASC NULLS LAST,
+                                             credit_policy ASC NULLS LAST, days_with_cr_line ASC NULLS LAST,
+                                             revol_bal ASC NULLS LAST, inq_last_6mths ASC NULLS LAST,
+                                             delinq_2yrs ASC NULLS LAST, pub_rec ASC NULLS LAST,
+                                             not_fully_paid ASC NULLS LAST, issue_date ASC NULLS LAST,
+                                             description ASC NULLS LAST) AS rn
   FROM loan_records WHERE id IS NOT NULL) AS r
 WHERE rn = 1
 """
