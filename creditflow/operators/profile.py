@@ -155,9 +155,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             plan.append((c, q, g_lo, g_hi, pos - lo))
     found: dict[int, float] = {}
     if wanted:
-        cond = F.lit(False)
-        for g in wanted:
-            cond = cond | ((F.col("cum_end") - F.col("cnt") <= F.lit(g)) & (F.lit(g) < F.col("cum_end")))
+        targets = F.array(*[F.lit(g).cast("bigint") for g in sorted(wanted)])
+        start = F.col("cum_end") - F.col("cnt")
+        cond = F.exists(targets, lambda g: (start <= g) & (g < F.col("cum_end")))
         hits = cum.filter(cond).select("value", "cnt", "cum_end").collect()
         for g in wanted:
             for h in hits:
