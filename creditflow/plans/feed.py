@@ -80,7 +80,7 @@ def union_loan_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.unionByName(feed)
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL (DuckDB)
 
 _FEED_TYPED_SQL = """
 WITH f AS (

@@ -133,7 +133,7 @@ def fill_nulls_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_nulls(read_table(spark, tables_dir, "loan_records"), ZERO_DEFAULTS).select(*LOAN_RECORD_COLUMNS)
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL (DuckDB)
 
 _BASIC = "SELECT * FROM (SELECT DISTINCT * FROM loan_records) AS d WHERE purpose <> 'null'"
 

@@ -52,7 +52,7 @@ def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL (DuckDB)
 
 CONFUSION_MATRIX_SQL = """
 WITH s AS (SELECT * FROM loan_scores WHERE label IS NOT NULL),

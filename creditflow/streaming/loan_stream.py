@@ -335,7 +335,7 @@ def monthly_default_rate(loans: DataFrame) -> DataFrame:
 
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- result SQL (DuckDB)
 # DuckDB SQL of the whole-table result of the monthly stream.
 
 MONTHLY_DEFAULT_RATE_SQL = """
