@@ -62,9 +62,8 @@ def global_running_sum(
         raise ValueError(f"unknown op {op!r}")
     values = [value] if isinstance(value, str) else list(value)
     names = [name] if isinstance(name, str) else list(name)
-    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = (
-        df.repartitionByRange(n, *order_by)
+        df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__pid", F.spark_partition_id())
     )

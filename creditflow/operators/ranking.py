@@ -8,7 +8,9 @@ driver) and adds the running offset of the partition to the row's index
 inside it. All work stays distributed and the result is exact.
 
 The order must be total (include a unique tie-breaker) for the positions to
-be repeatable.
+be repeatable. The number of range partitions follows
+``spark.sql.shuffle.partitions`` (set it high for large inputs; adaptive
+execution merges neighbouring small partitions, which keeps their order).
 """
 
 from __future__ import annotations
@@ -21,10 +23,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def _num_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def global_position(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -32,9 +30,8 @@ def global_position(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order."""
-    n = num_partitions or _num_partitions(df)
     ranged = (
-        df.repartitionByRange(n, *order_by)
+        (df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by))
         .sortWithinPartitions(*order_by)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
