@@ -28,6 +28,7 @@ from creditflow.operators.models import (
     load_model,
     save_model,
     score,
+    without_summary,
 )
 from creditflow.operators.neighbours import exact_knn, lsh_knn, smote
 from creditflow.operators.profile import column_info, describe
@@ -166,7 +167,7 @@ def run_classify_smote(
         )
         weighted = balanced_weights(augmented, LABEL)
         fitted = forest_pipeline(features, None, (), LABEL, num_trees, max_depth, seed, "weight").fit(weighted)
-        model = PipelineModel(stages=[enc, *fitted.stages])
+        model = without_summary(PipelineModel(stages=[enc, *fitted.stages]))
         save_model(model, model_uri)
         indicators = [f for f in features if f not in LOAN_FEATURE_COLUMNS]
         report = _materialize(report_rows(spark, score(model, test.drop(*indicators)), auc=True))

@@ -94,3 +94,12 @@ def test_linear_pipeline_terms(spark):
     df = spark.createDataFrame([(float(i), 3.0 + 2.0 * i) for i in range(20)], "x double, y double")
     terms = dict(linear_terms(fit_linear(df, ["x"], "y"), ["x"]))
     assert math.isclose(terms["intercept"], 3.0, abs_tol=1e-9) and math.isclose(terms["x"], 2.0)
+
+
+def test_scoring_works_after_observed_metrics(spark, small_dir):
+    from creditflow.plans.loan_etl import run_metrics
+
+    assert run_metrics(spark, small_dir).count() == 1  # creates the session's observation state
+    rows = model_rows(read_table(spark, small_dir, "loan_records"))
+    model = fit_forest(rows, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees=5, max_depth=3)
+    assert score(model, rows).checkpoint(eager=True).count() == rows.count()
