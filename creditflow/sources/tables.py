@@ -19,11 +19,13 @@ def shared_dir(spark: SparkSession) -> str:
     put it here, because a machine-local temporary folder is not visible to
     other executors and is lost with its machine.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(base)  # the session's setting, so that checkpoint() uses it too
     return base.rstrip("/")
 
 
