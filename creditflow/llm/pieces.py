@@ -96,13 +96,17 @@ def encode_decode(df: DataFrame, model_file: str, text: str = "text", ids: str =
     return df.mapInArrow(run, schema)
 
 
+def default_model() -> str:
+    """``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_digests(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Per document: the number of ids, and SHA-256 digests of the ids and of the decoded text.
 
-    The ids are digested as decimal numbers joined by commas. The model
-    defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    The ids are digested as decimal numbers joined by commas.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model_file = model_file or default_model()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return encode_decode(docs, model_file).select(
         "doc_id",
