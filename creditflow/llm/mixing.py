@@ -21,7 +21,7 @@ from creditflow.llm.tables import stored
 from creditflow.sources.tables import read_table
 
 #: The classifier is fitted on about so many documents at most.
-LABELLED = 10_000
+LABELLED = 5_000
 FEATURES = 1 << 12
 STEPS = 60
 TOLERANCE = 0.001  # of all tokens
@@ -61,7 +61,7 @@ def fit_domains(df: DataFrame, domain: str, text: str) -> DomainModel:
         return DomainModel(words, scale, None, domains)
     index = StringIndexer(inputCol="__domain", outputCol="__y", stringOrderType="alphabetAsc").fit(sample)
     learn = LogisticRegression(
-        featuresCol="__x", labelCol="__y", maxIter=25, regParam=1e-3, family="multinomial",
+        featuresCol="__x", labelCol="__y", maxIter=20, regParam=1e-3, family="multinomial",
         rawPredictionCol="__raw", probabilityCol="__probability", predictionCol="__prediction",
     )
     return DomainModel(words, scale, Pipeline(stages=[learn]).fit(index.transform(sample)), list(index.labels))
