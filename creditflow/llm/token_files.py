@@ -32,7 +32,7 @@ from creditflow.sources.tables import read_table, run_dir
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 512
-TABLE_WORDS = 300_000
+TABLE_WORDS = 1_500_000  # about 300 MB
 LONG_WORD = 64
 _DOUBLE = re.compile(r"\s\s")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
