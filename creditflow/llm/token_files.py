@@ -39,7 +39,7 @@ _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 
 
 class WordIds(dict):
-    """Ids of each word with a space before it, as bytes of unsigned 16-bit integers.
+    """Ids of each word with the space or line break before it, as bytes of unsigned 16-bit integers.
 
     A byte-level tokenizer splits text before each single space that follows
     a character other than white space, so the pieces can be encoded apart.
@@ -55,7 +55,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        out = self.ids(" " + word)
+        out = self.ids(word if word[:1] == "\n" else " " + word)
         if len(word) <= LONG_WORD:
             self[word] = out
         return out
@@ -66,7 +66,7 @@ class WordIds(dict):
             first, *rest = _BOUNDARY.split(text)
             rest = [x[1:] for x in rest]
         else:
-            first, *rest = text.split(" ")
+            first, *rest = text.replace("\n", " \n").split(" ")  # a single line break is a piece of its own
         return (self.ids(first) if first else b"") + b"".join(map(self.__getitem__, rest))
 
 
