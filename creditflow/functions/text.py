@@ -27,14 +27,14 @@ NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 # Declared text format of each measure of the loan feed.
 # (pattern on the space-trimmed text, output type)
 FEED_FORMATS = {
-    "int_rate": (rf"^({NUMBER}) *(%)?$", "double"),
-    "installment": (rf"^{NUMBER}$", "double"),
-    "log_annual_inc": (rf"^{NUMBER}$", "double"),
-    "dti": (rf"^{NUMBER}$", "double"),
-    "fico": (r"^([+-]?[0-9]+)(\.0)?$", "int"),
-    "revol_util": (rf"^({NUMBER})%?$", "double"),
-    "not_fully_paid": (r"^[01]$", "int"),
-    "issue_date": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
+    "int_rate": (rf"^({NUMBER}) *(%)?\z", "double"),
+    "installment": (rf"^{NUMBER}\z", "double"),
+    "log_annual_inc": (rf"^{NUMBER}\z", "double"),
+    "dti": (rf"^{NUMBER}\z", "double"),
+    "fico": (r"^([+-]?[0-9]+)(\.0)?\z", "int"),
+    "revol_util": (rf"^({NUMBER})%?\z", "double"),
+    "not_fully_paid": (r"^[01]\z", "int"),
+    "issue_date": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date"),
 }
 
 FEED_MEASURES = tuple(FEED_FORMATS)

@@ -165,10 +165,11 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", by: S
     tp_prev = F.col("tp") - F.col("pos")
     fp_prev = F.col("fp") - F.col("neg")
     prec_prev = F.when(tp_prev + fp_prev > 0, tp_prev / (tp_prev + fp_prev)).otherwise(prec)
+    pos = F.col("pos").cast("double")  # products of two counts don't fit into 64 bits
     pieces = c.select(
         *keys, "P", "N",
-        (F.col("pos") * (F.col("N") - F.col("fp")) + F.lit(0.5) * F.col("pos") * F.col("neg")).alias("roc_part"),
-        (F.col("pos") * (prec + prec_prev) / F.lit(2.0)).alias("pr_part"),
+        (pos * (F.col("N") - F.col("fp")) + F.lit(0.5) * pos * F.col("neg")).alias("roc_part"),
+        (pos * (prec + prec_prev) / F.lit(2.0)).alias("pr_part"),
     )
     out = pieces.groupBy(*keys).agg(
         F.max("P").cast("bigint").alias("positives"),
@@ -178,7 +179,7 @@ def curve_areas(df: DataFrame, label: str = "label", score: str = "score", by: S
     ).select(
         *keys, "positives", "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("__roc") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"),
+               F.col("__roc") / F.col("positives") / F.col("negatives")).alias("roc_auc"),
         F.when(F.col("positives") > 0, F.col("__pr") / F.col("positives")).alias("pr_auc"),
     )
     return _drop_group(out, by)

@@ -47,10 +47,6 @@ from creditflow.sources.tables import read_table, run_dir
 
 REPORT_CLASSES = ("0", "1", "macro avg", "weighted avg")
 
-# Above this many defaulted training rows, SMOTE neighbours come from LSH
-# instead of the exact (quadratic) search.
-EXACT_KNN_LIMIT = 200_000
-
 
 def report_rows(spark: SparkSession, scored: DataFrame, label: str = LABEL, auc: bool = False) -> DataFrame:
     """Long-form hold-out report: ``(metric, class, value)``.
@@ -144,16 +140,15 @@ def run_classify_weighted(
 
 def run_classify_smote(
     spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200,
-    max_depth: int = 10, k: int = 5, approximate: bool | None = None, exact_limit: int = EXACT_KNN_LIMIT,
+    max_depth: int = 10, k: int = 5, approximate: bool = False,
 ) -> DataFrame:
     """Stratified split first, SMOTE on the training part only, weighted forest, report with ROC AUC.
 
     Synthetic rows interpolate every feature, the purpose indicators
     included, between a defaulted training loan and one of its ``k`` nearest
-    defaulted training loans. The neighbour search is exact while the
-    defaulted training rows number at most ``exact_limit`` (its cost grows
-    with their square) and uses LSH above that, unless ``approximate`` says
-    otherwise.
+    defaulted training loans. The neighbour search is exact at every size,
+    and its cost grows with the square of those loans; ``approximate`` asks
+    for the search by hashes instead.
     """
     rows = model_rows(loans)
     encoded, features, enc = _encoded_model_rows(rows)
@@ -167,8 +162,6 @@ def run_classify_smote(
         ).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
         n_new = counts.get(0, 0) - counts.get(1, 0)
-        if approximate is None:
-            approximate = counts.get(1, 0) > exact_limit
         nbrs = (lsh_knn if approximate else exact_knn)(minority, "__row", features, k)
         synthetic = smote(minority, "__row", features, n_new, k, seed, nbrs)
         augmented = train.select(LABEL, *[F.col(c).cast("double") for c in features]).unionByName(
@@ -349,11 +342,13 @@ def classify_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_score_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and store the weighted classifier, then load it and score every loan's latest state."""
+    """Train and store the weighted classifier, load it, score every loan's latest state and store the scores."""
     uri = run_dir(spark, "classify_weighted")
     loans = _loans(spark, tables_dir)
     run_classify_weighted(spark, loans, uri)
-    return score_latest_loans(spark, loans, uri)
+    scores = run_dir(spark, "loan_scores")
+    score_latest_loans(spark, loans, uri).write.mode("overwrite").parquet(scores)
+    return spark.read.parquet(scores)
 
 
 def cv_param_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -202,6 +202,7 @@ def run_monthly_default_rate_stream(
             earlier = [v for v in (w_before, w_at_last, before) if v is not None]
             if new_last == last_ts:
                 earlier = [v for v in (w_before, before) if v is not None]
+                at = max((v for v in (w_at_last, at) if v is not None), default=None)  # that arrival time goes on
             nb, nl, na = max(earlier, default=None), new_last, at
         marks_row = spark.createDataFrame(
             [(None, None, None, None, nb, nl, na)],
