@@ -39,7 +39,7 @@ class DomainModel:
         """Add ``__tokens`` (words of the text) and ``__p`` (one probability for each domain)."""
         words = _with_words(df, text)
         if self.model is None:
-            return words.withColumn("__p", F.array(*[F.lit(1.0) for _ in self.domains])).drop("__words")
+            return words.withColumn("__p", F.array(*[F.lit(1.0) for _ in self.domains]).cast("array<double>")).drop("__words")
         out = self.model.transform(self.scale.transform(self.words.transform(words)))
         return out.withColumn("__p", vector_to_array("__probability")).drop("__words", "__tf", "__x", "__raw", "__probability", "__prediction")
 
@@ -126,11 +126,12 @@ def mix(df: DataFrame, weights: dict[str, float], domain: str = "lang", id_colum
     Expected words per domain are in proportion to ``weights``; their sum stays that of ``df``. A NULL
     domain is predicted like any other. Texts without words get the rate of their predicted domain.
     """
-    names = [f"`{c}`" for c in df.columns]
+    whole = F.struct(*[f"`{c}`" for c in df.columns]).alias("__whole")  # so that no name clashes
     model = fit_domains(df, domain, text)
     steps = fit_rates(stored(model.add(df.select(text), text).select("__tokens", "__p"), "memberships"), model.domains, weights)
-    counted = model.add(df, text).withColumn("__copies", _copies(_once(F.col("__p"), lambda p: _rate(steps, p)), id_column, text))
-    return counted.filter("__copies > 0").select(*names, F.explode(F.array_repeat(F.lit(0), F.col("__copies"))).alias("__copy")).drop("__copy")
+    rows = model.add(df.select(whole, F.col(id_column).alias("__id"), F.col(text).alias("__text")), "__text")
+    counted = rows.withColumn("__copies", _copies(_once(F.col("__p"), lambda p: _rate(steps, p)), "__id", "__text"))
+    return counted.filter("__copies > 0").select("__whole", F.explode(F.array_repeat(F.lit(0), F.col("__copies")))).select("__whole.*")
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class WordTable(dict):
             raise ValueError("the model has pieces that reach over white space; it needs whole texts")
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.encode(word), np.int32).tobytes()
+        ids = self.model.encode(word) if word else [self.model.piece_to_id(_MARK)]  # a mark alone
+        ids = np.array(ids, np.int32).tobytes()
         if len(word) <= LONG_WORD:
             self[word] = ids
         return ids

@@ -100,7 +100,7 @@ def train_dictionaries(labelled: DataFrame, text: str, label: str) -> tuple[byte
     toxic, other = texts[0] or 0, texts[1] - (texts[0] or 0)
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1))
     telling = counts.filter((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (ratio > LEAST_RATIO) & (F.length("word") > 2))
-    lists = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "word").limit(TOXIC_WORDS), counts.orderBy(F.desc("other"), "word").limit(ORDINARY_WORDS)
+    lists = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "word").limit(TOXIC_WORDS), counts.filter("other > 0").orderBy(F.desc("other"), "word").limit(ORDINARY_WORDS)
     return tuple((" " + " ".join(r["word"] for r in reversed(x.select("word").collect())) + " ").encode() for x in lists)
 
 
@@ -149,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit("toxicity")), F.lit(1_000_000))
     sample = known.filter(draw < int(share * 1_000_000))
     texts = docs.select(id_column, text).join(F.broadcast(sample), id_column)  # the sample is bounded
-    texts = stored(texts.select(F.col(text).alias("text"), F.col("__y").alias("y"), (F.crc32(F.col(id_column).cast("string").cast("binary")) % 2 == 0).alias("first")), "labelled-texts")
+    texts = stored(texts.select(F.col(text).alias("text"), F.col("__y").alias("y"), (F.pmod(F.xxhash64(F.col(id_column), F.lit("half")), F.lit(2)) == 0).alias("first")), "labelled-texts")
     dictionaries = train_dictionaries(texts.filter("first"), "text", "y")
     values = lambda x: pa.array(_features(x, dictionaries).tolist(), pa.list_(pa.float64()))
     rows = _map(texts.filter("not first").select("text", "y"), "text", "x", T.ArrayType(T.DoubleType()), values).select("x", "y").collect()
