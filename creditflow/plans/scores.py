@@ -27,6 +27,21 @@ def roc_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores, their mean, labelled rows and exact ROC AUC per model version and month of scoring (UTC)."""
+    at = F.to_utc_timestamp("scored_at", F.current_timezone())
+    keys = ["model_version", "month"]
+    scores = read_table(spark, tables_dir, "loan_scores").withColumn("month", F.to_date(F.date_trunc("month", at)))
+    counts = F.col("score").isNotNull() & ~F.isnan("score")
+    totals = scores.groupBy(*keys).agg(
+        F.count(F.when(counts, 1)).alias("num_scores"), F.avg(F.when(counts, F.col("score"))).alias("mean_score"),
+        F.count(F.when(counts & (F.col("label") == 1), 1)).alias("positives"),
+        F.count(F.when(counts & (F.col("label") == 0), 1)).alias("negatives"),
+    )
+    areas = metrics.curve_areas(scores.filter(counts & F.col("label").isin(0, 1)), by=keys).select(*keys, "roc_auc")
+    return totals.join(areas, keys, "left").select(*keys, "num_scores", "mean_score", "positives", "negatives", "roc_auc")
+
+
 def pr_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trapezoid area under the precision-recall curve per model version."""
     return metrics.curve_areas(_scores(spark, tables_dir), by=BY_VERSION).select(
@@ -141,3 +156,16 @@ SELECT c.model_version, num_rows, c.positives, accuracy, precision, recall,
        roc_auc, pr_auc
 FROM c JOIN areas ON c.model_version = areas.model_version
 """
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH s AS (SELECT model_version, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month, label,
+                  CASE WHEN NOT isnan(score) THEN score END AS score FROM loan_scores),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model_version, month, score) - 1) / 2 AS place
+      FROM s WHERE score IS NOT NULL AND label IN (0, 1) WINDOW w AS (PARTITION BY model_version, month ORDER BY score)),
+a AS (SELECT model_version, month, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+             sum(place) FILTER (WHERE label = 1) AS places FROM r GROUP BY ALL)
+SELECT s.model_version, s.month, count(s.score) AS num_scores, avg(s.score) AS mean_score,
+       count(s.score) FILTER (WHERE label = 1) AS positives, count(s.score) FILTER (WHERE label = 0) AS negatives,
+       CASE WHEN any_value(p) > 0 AND any_value(n) > 0 THEN (any_value(places) - any_value(p) * (any_value(p) + 1) / 2) / any_value(p) / any_value(n) END AS roc_auc
+FROM s LEFT JOIN a ON a.model_version = s.model_version AND a.month = s.month GROUP BY ALL
+"""
