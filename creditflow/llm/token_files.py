@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ TABLE_WORDS = 1_500_000  # about 300 MB
 LONG_WORD = 64
 _DOUBLE = re.compile(r"\s\s")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_PLAIN = re.compile(f"([{_LATIN}]+)([!-/:-@\\[-`{{-~]*)")
 
 
 class WordIds(dict):
@@ -43,6 +46,8 @@ class WordIds(dict):
 
     A byte-level tokenizer splits text before each single space that follows
     a character other than white space, so the pieces can be encoded apart.
+    It also splits after each run of letters, so a word of Latin letters goes
+    straight to the tokenizer's model, and marks behind it are looked up apart.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,12 +55,31 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer don't fit into 16 bits")
+        self.model, self.marks = self.tokenizer.model, {}
+        in_bytes = lambda text: self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+        self.letters = {i: in_bytes(chr(i)) for i in range(0xC0, 0x100) if _PLAIN.fullmatch(chr(i))}
+        self.space, self.line = in_bytes(" "), self.ids("\n")
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        line = word[:1] == "\n"
+        plain = _PLAIN.fullmatch(word, line)
+        if not plain:
+            return self.ids(word if line else " " + word)
+        letters, marks = plain.groups()
+        if marks:
+            behind = self.marks.get(marks) or self.ids(marks)
+            if len(marks) <= 2:  # so that the table stays small
+                self.marks[marks] = behind
+            return self[word[: -len(marks)]] + behind
+        letters = letters if letters.isascii() else letters.translate(self.letters)
+        tokens = self.model.tokenize(letters if line else self.space + letters)
+        return (self.line if line else b"") + array("H", [t.id for t in tokens]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        out = self.ids(word if word[:1] == "\n" else " " + word)
+        out = self._word(word)
         if len(word) <= LONG_WORD:
             self[word] = out
         return out
