@@ -10,7 +10,7 @@ ranks reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +98,8 @@ def global_running_sum(
             yield pdf
 
     local = ranged.mapInPandas(local_scan, schema).checkpoint(eager=True)
-    agg = F.max if op == "max" else F.max  # the last running value of a partition is its greatest
-    parts = {
-        r["__pid"]: r
-        for r in local.groupBy("__pid").agg(*[agg(f"{o}__part").alias(o) for o in names]).collect()
-    }
+    ends = local.withColumn("__mid", F.monotonically_increasing_id()).groupBy("__pid")
+    parts = {r["__pid"]: r for r in ends.agg(*[F.max_by(f"{o}__part", "__mid").alias(o) for o in names]).collect()}
     last = max(parts, default=-1)
     out = local
     for o in names:
@@ -120,13 +117,13 @@ def global_running_sum(
     return out.drop("__pid", *[f"{o}__part" for o in names])
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact linearly interpolated quantiles: ``(column_name, prob, value)``.
+def values_at_ranks(
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """Per column the number ``n`` of its usable values, and those at the 0-based positions ``ranks(n)``.
 
-    Quantile ``q`` of ``n`` ascending values is interpolated at position
-    ``q (n - 1)`` counted from 0. Columns without usable values give NULL.
+    Only the wanted values reach the driver; every column has an entry.
     """
-    spark = df.sparkSession
     counted = (
         unpivot_values(df, columns)
         .groupBy("column_name", "value")
@@ -134,43 +131,38 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     )
     cum = global_running_sum(counted, ["column_name", "value"], "cnt", "cum_end")
     sizes = {r["column_name"]: r["n"] for r in cum.groupBy("column_name").agg(F.sum("cnt").alias("n")).collect()}
-    starts, running = {}, 0
+    wanted, running = {}, 0
     for c in sorted(sizes, key=lambda s: s.encode("utf-8")):
-        starts[c] = running
+        wanted |= {running + r: (c, r) for r in ranks(sizes[c])}
         running += sizes[c]
-    wanted: dict[int, None] = {}
-    plan = []
-    for c in columns:
-        n = sizes.get(c, 0)
-        for q in probs:
-            if n == 0:
-                plan.append((c, q, None, None, 0.0))
-                continue
-            pos = q * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            g_lo, g_hi = starts[c] + lo, starts[c] + hi
-            wanted[g_lo] = None
-            wanted[g_hi] = None
-            plan.append((c, q, g_lo, g_hi, pos - lo))
-    found: dict[int, float] = {}
+    found: dict[str, tuple[int, dict[int, float]]] = {c: (sizes.get(c, 0), {}) for c in columns}
     if wanted:
         targets = F.array(*[F.lit(g).cast("bigint") for g in sorted(wanted)])
         start = F.col("cum_end") - F.col("cnt")
         cond = F.exists(targets, lambda g: (start <= g) & (g < F.col("cum_end")))
         hits = cum.filter(cond).select("value", "cnt", "cum_end").collect()
-        for g in wanted:
-            for h in hits:
-                if h["cum_end"] - h["cnt"] <= g < h["cum_end"]:
-                    found[g] = h["value"]
-                    break
+        for g, (c, r) in wanted.items():
+            found[c][1][r] = next(h["value"] for h in hits if h["cum_end"] - h["cnt"] <= g < h["cum_end"])
+    return found
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact linearly interpolated quantiles: ``(column_name, prob, value)``.
+
+    Quantile ``q`` of ``n`` ascending values is interpolated at position
+    ``q (n - 1)`` counted from 0. Columns without usable values give NULL.
+    """
+    around = lambda n: {f(q * (n - 1)) for q in probs for f in (math.floor, math.ceil)}
     rows = []
-    for c, q, g_lo, g_hi, frac in plan:
-        if g_lo is None:
-            rows.append((c, float(q), None))
-        else:
-            a, b = found[g_lo], found[g_hi]
-            rows.append((c, float(q), a + frac * (b - a) if frac else a))
-    return spark.createDataFrame(rows, "column_name string, prob double, value double")
+    for c, (n, values) in values_at_ranks(df, columns, around).items():
+        for q in probs:
+            if n == 0:
+                rows.append((c, float(q), None))
+                continue
+            at = q * (n - 1)
+            a, b, part = values[math.floor(at)], values[math.ceil(at)], at - math.floor(at)
+            rows.append((c, float(q), a + part * (b - a) if part else a))
+    return df.sparkSession.createDataFrame(rows, "column_name string, prob double, value double")
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -7,8 +7,11 @@ carries its purpose encoding, so a stored model scores raw loan rows.
 
 from __future__ import annotations
 
+import random
 import statistics
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -45,6 +48,11 @@ from creditflow.plans.schemas import LOAN_FEATURE_COLUMNS, RATE_FEATURE_COLUMNS
 from creditflow.sources.csv import scan_csv_infer
 from creditflow.sources.tables import read_table, run_dir
 
+#: Trees, greatest depth and fewest training rows in a leaf.
+Point = tuple[int, int, int]
+SMALL_GRID = [(t, d, 1) for t in (50, 100, 200) for d in (5, 10)]
+LARGE_GRID = list(product((50, 100, 200), (4, 6, 8, 10), (1, 10, 50)))
+
 REPORT_CLASSES = ("0", "1", "macro avg", "weighted avg")
 
 
@@ -138,6 +146,45 @@ def run_classify_weighted(
     return report
 
 
+def permuted_auc(model: PipelineModel, test: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> dict[str | None, float | None]:
+    """ROC AUC on ``test`` as it is (key None), and with the values of each column exchanged at random.
+
+    In a random order of all rows each row takes the value of the next one, so a column keeps
+    exactly its values. All variants are scored in one pass.
+    """
+    rows = global_position(test.select(LABEL, *columns), [F.xxhash64(F.lit(seed), *columns), *columns, LABEL], "__row").checkpoint()
+    n = rows.count()
+    following = rows.select((F.pmod(F.col("__row") - 2, F.lit(max(n, 1))) + 1).alias("__row"), F.struct(*columns).alias("__next"))
+    variants = rows.join(following, "__row").withColumn("__column", F.explode(F.array(F.lit(""), *[F.lit(c) for c in columns])))
+    changed = variants.select(
+        LABEL, "__column", *[F.when(F.col("__column") == c, F.col("__next")[c]).otherwise(F.col(c)).alias(c) for c in columns]
+    )
+    areas = curve_areas(score(model, changed), LABEL, "probability_1", by=["__column"]).collect()
+    return {r["__column"] or None: r["roc_auc"] for r in areas}
+
+
+def run_feature_importance(
+    spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200, max_depth: int = 10
+) -> DataFrame:
+    """Fit and store the weighted classifier, and rank its input columns by the ROC AUC that it loses without them."""
+    split = stratified_split(model_rows(loans), LABEL, 0.4, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [*LOAN_FEATURE_COLUMNS, "purpose"]
+    try:
+        train = balanced_weights(split.filter("split = 'train'"), LABEL)
+        model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees, max_depth, seed, weight="weight",
+                           categories=vocabulary(split, "purpose"))
+        save_model(model, model_uri)
+        areas = permuted_auc(model, split.filter("split = 'test'"), columns, seed)
+    finally:
+        split.unpersist()
+    base = areas.get(None)
+    drops = {c: None if base is None or areas[c] is None else base - areas[c] for c in columns}
+    ranked = sorted(columns, key=lambda c: (drops[c] is None, -(drops[c] or 0.0), c))
+    return spark.createDataFrame(
+        [(c, base, drops[c], i) for i, c in enumerate(ranked, 1)], "feature string, baseline_auc double, auc_drop double, rank int"
+    )
+
+
 def run_classify_smote(
     spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200,
     max_depth: int = 10, k: int = 5, approximate: bool = False,
@@ -212,53 +259,51 @@ def score_latest_loans(spark: SparkSession, loans: DataFrame, model_uri: str) ->
 # ----------------------------------------------------------------- cross-validation
 
 
-def _fold_auc(folded: DataFrame, fold: int, num_trees: int, max_depth: int, vocab, seed: int) -> float | None:
+def _fold_auc(folded: DataFrame, fold: int, point: Point, vocab, seed: int) -> float | None:
     train = balanced_weights(folded.filter(F.col("fold") != fold), LABEL)
     test = folded.filter(F.col("fold") == fold)
-    model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees, max_depth, seed,
-                       weight="weight", categories=vocab)
+    model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, point[0], point[1], seed,
+                       weight="weight", categories=vocab, min_leaf_rows=point[2])
     row = curve_areas(score(model, test), LABEL, "probability_1").first()
     return row["roc_auc"] if row else None
 
 
-def cross_validate(
-    spark: SparkSession, loans: DataFrame, grid=((50, 5), (50, 10), (100, 5), (100, 10), (200, 5), (200, 10)),
-    k: int = 5, seed: int = DEFAULT_SEED, parallelism: int = 4,
-) -> tuple[list[tuple[int, int, list]], DataFrame, list]:
-    """ROC AUC of weighted forests per grid point and stratified fold."""
+def run_param_search(
+    spark: SparkSession, loans: DataFrame, model_uri: str, grid: Sequence[Point], k: int = 5,
+    seed: int = DEFAULT_SEED, parallelism: int = 4,
+) -> DataFrame:
+    """ROC AUC of weighted forests per grid point over ``k`` stratified folds; the best is refitted on all rows and stored.
+
+    Ties go to fewer trees, then smaller depth, then larger leaves.
+    """
     rows = model_rows(loans)
     vocab = vocabulary(rows, "purpose")
     folded = stratified_folds(rows, LABEL, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    jobs = [(t, d, f) for (t, d) in grid for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(lambda j: _fold_auc(folded, j[2], j[0], j[1], vocab, seed), jobs))
-    results = []
-    for i, (t, d) in enumerate(grid):
-        results.append((t, d, aucs[i * k:(i + 1) * k]))
-    return results, folded, vocab
-
-
-def run_cv_param_search(
-    spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, **kwargs
-) -> DataFrame:
-    """Grid search by stratified 5-fold ROC AUC; the best setting is refitted on all rows and stored."""
-    results, folded, vocab = cross_validate(spark, loans, seed=seed, **kwargs)
-    summary = []
-    for t, d, aucs in results:
-        mean = statistics.fmean(aucs)
-        std = statistics.stdev(aucs) if len(aucs) > 1 else None
-        summary.append((t, d, mean, std))
-    best = sorted(summary, key=lambda r: (-r[2], r[0], r[1]))[0]
-    model = fit_forest(balanced_weights(folded, LABEL), LOAN_FEATURE_COLUMNS, "purpose", LABEL, best[0], best[1],
-                       seed, weight="weight", categories=vocab)
-    save_model(model, model_uri)
-    folded.unpersist()
+    try:
+        jobs = [(point, fold) for point in grid for fold in range(k)]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            aucs = list(pool.map(lambda j: _fold_auc(folded, j[1], j[0], vocab, seed), jobs))
+        summary = []
+        for i, point in enumerate(grid):
+            of_point = aucs[i * k:(i + 1) * k]
+            summary.append((*point, statistics.fmean(of_point), statistics.stdev(of_point) if k > 1 else None))
+        best = min(summary, key=lambda r: (-r[3], r[0], r[1], -r[2]))
+        model = fit_forest(balanced_weights(folded, LABEL), LOAN_FEATURE_COLUMNS, "purpose", LABEL, best[0], best[1],
+                           seed, weight="weight", categories=vocab, min_leaf_rows=best[2])
+        save_model(model, model_uri)
+    finally:
+        folded.unpersist()
     return spark.createDataFrame(
-        [(t, d, m, s, (t, d) == (best[0], best[1])) for t, d, m, s in summary],
-        "num_trees int, max_depth int, mean_auc double, std_auc double, best boolean",
+        [(*r, r == best) for r in summary],
+        "num_trees int, max_depth int, min_leaf_rows int, mean_auc double, std_auc double, best boolean",
     )
 
 
+def draw_points(grid: Sequence[Point], draws: int, seed: int) -> list[Point]:
+    """``draws`` different grid points, each equally likely; the whole grid if it has no more."""
+    return random.Random(seed).sample(list(grid), min(draws, len(grid)))
+
+
 def run_stratified_cv_auc(
     spark: SparkSession, loans: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 200, max_depth: int = 10,
     k: int = 5, parallelism: int = 4,
@@ -268,7 +313,7 @@ def run_stratified_cv_auc(
     vocab = vocabulary(rows, "purpose")
     folded = stratified_folds(rows, LABEL, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(lambda f: _fold_auc(folded, f, num_trees, max_depth, vocab, seed), range(k)))
+        aucs = list(pool.map(lambda f: _fold_auc(folded, f, (num_trees, max_depth, 1), vocab, seed), range(k)))
     sizes = folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("test_rows"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("positives")
     )
@@ -353,7 +398,19 @@ def batch_score_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cv_param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest settings chosen by stratified 5-fold cross-validated ROC AUC."""
-    return run_cv_param_search(spark, _loans(spark, tables_dir), run_dir(spark, "cv_param_search"))
+    uri = run_dir(spark, "cv_param_search")
+    return run_param_search(spark, _loans(spark, tables_dir), uri, SMALL_GRID).drop("min_leaf_rows")
+
+
+def random_param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest settings chosen among ten random points of a larger grid."""
+    points = draw_points(LARGE_GRID, 10, DEFAULT_SEED)
+    return run_param_search(spark, _loans(spark, tables_dir), run_dir(spark, "random_param_search"), points)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much ROC AUC the weighted classifier loses without each input column."""
+    return run_feature_importance(spark, _loans(spark, tables_dir), run_dir(spark, "feature_importance"))
 
 
 def stratified_cv_auc(spark: SparkSession, tables_dir: str) -> DataFrame:

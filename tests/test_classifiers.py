@@ -8,9 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from creditflow.operators.models import load_model
 from creditflow.operators.sampling import stratified_quotas
 from creditflow.plans.model_data import LABEL, model_rows
-from creditflow.plans.modelling import run_classify_oversampled, run_classify_weighted
+from creditflow.plans.modelling import (
+    LARGE_GRID, draw_points, run_classify_oversampled, run_classify_smote, run_classify_weighted, run_feature_importance,
+    run_param_search, run_stratified_cv_auc,
+)
 from creditflow.sources.tables import read_table, run_dir
 
 
@@ -42,3 +46,35 @@ def test_oversampled_forest_laws(spark, loans):
     rep = _report(run_classify_oversampled(spark, loans, run_dir(spark, "test-oversampled"), num_trees=30))
     assert rep[("support", "0")] + rep[("support", "1")] == math.ceil(0.4 * 2 * m0)
     assert 0.0 <= rep[("accuracy", "all")] <= 1.0
+
+
+def test_importance_ranks_all_columns(spark, loans):
+    rows = run_feature_importance(spark, loans, run_dir(spark, "test-importance"), num_trees=20, max_depth=6).collect()
+    assert len(rows) == 13 and [r["rank"] for r in rows] == list(range(1, 14))
+    assert rows[0].feature == "fico" and len({r.baseline_auc for r in rows}) == 1
+    assert all(a.auc_drop >= b.auc_drop for a, b in zip(rows, rows[1:]))
+
+
+def test_drawn_points_are_different_and_repeatable():
+    points = draw_points(LARGE_GRID, 10, 42)
+    assert len(set(points)) == 10 and set(points) <= set(LARGE_GRID) and points == draw_points(LARGE_GRID, 10, 42)
+    assert sorted(draw_points(LARGE_GRID, 99, 1)) == sorted(LARGE_GRID)
+
+
+def test_search_stores_the_best_point(spark, loans):
+    uri = run_dir(spark, "test-search")
+    rows = run_param_search(spark, loans, uri, [(3, 2, 1), (5, 4, 10)], k=2).collect()
+    assert [r.best for r in rows].count(True) == 1
+    best = next(r for r in rows if r.best)
+    assert best.mean_auc == max(r.mean_auc for r in rows)
+    assert load_model(uri).stages[-1].getNumTrees == best.num_trees
+
+
+def test_cross_validation_covers_all_rows(spark, loans):
+    rows = run_stratified_cv_auc(spark, loans, num_trees=5, max_depth=4, k=3).collect()
+    assert sum(r.test_rows for r in rows) == model_rows(loans).count() and all(0.5 < r.roc_auc <= 1 for r in rows)
+
+
+def test_smote_forest_laws(spark, loans):
+    rep = _report(run_classify_smote(spark, loans.filter("id % 8 = 0"), run_dir(spark, "test-smote"), num_trees=10, max_depth=5))
+    assert 0.5 < rep[("roc_auc", "all")] <= 1.0
