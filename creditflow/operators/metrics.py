@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators.profile import global_running_sum
+from creditflow.operators.ranking import join_group_values
 
 _GROUP = "__all"
 
@@ -130,7 +131,7 @@ def score_curve(df: DataFrame, label: str = "label", score: str = "score", by: S
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    out = with_fp.join(starts, keys).select(
+    out = join_group_values(with_fp, starts, keys).select(
         *keys, "threshold", "pos", "neg",
         (F.col("__tp") - F.col("__tp0")).alias("tp"),
         (F.col("__fp") - F.col("__fp0")).alias("fp"),

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+#: Most groups (of a few numbers each) that are sent to all tasks.
+BROADCAST_GROUPS = 100_000
+SALTS = 64
+
 
 def global_position(
     df: DataFrame,
@@ -49,6 +53,23 @@ def global_position(
     return ranged.withColumn(name, offset + index + F.lit(1)).drop("__pid", "__mid")
 
 
+def join_group_values(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each row of ``df`` what ``values`` holds for its group; NULL keys match NULL.
+
+    Rows are never dealt out by their group alone: up to BROADCAST_GROUPS groups are sent to all
+    tasks, and more are copied to SALTS places each, over which the rows of a group are spread.
+    """
+    values = values.withColumnsRenamed({k: f"__{k}" for k in keys}).checkpoint()
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    if values.count() <= BROADCAST_GROUPS:
+        values = F.broadcast(values)
+    else:
+        df = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)))
+        values = values.withColumn("__place", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        same.append(F.col("__salt") == F.col("__place"))
+    return df.join(values, same).drop("__salt", "__place", *[f"__{k}" for k in keys])
+
+
 def rank_within(
     df: DataFrame,
     group_by: Sequence[str],
@@ -64,8 +85,7 @@ def rank_within(
     positioned = global_position(df, [*[F.col(g) for g in group_by], *order_by], "__pos")
     firsts = positioned.groupBy(*group_by).agg(F.min("__pos").alias("__first"))
     return (
-        positioned.join(firsts, on=[positioned[g].eqNullSafe(firsts[g]) for g in group_by])
-        .select(positioned["*"], F.col("__first"))
+        join_group_values(positioned, firsts, group_by)
         .withColumn(name, F.col("__pos") - F.col("__first"))
         .drop("__pos", "__first")
     )

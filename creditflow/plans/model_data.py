@@ -94,8 +94,7 @@ def one_hot_sparse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     loans = read_table(spark, tables_dir, "loan_records").select(
         "id", "ingested_at", normalized_purpose("purpose").alias("purpose")
     )
-    encoded, labels = one_hot_sparse(loans, "purpose", "vec")
-    k = len(labels)
+    encoded, k = one_hot_sparse(loans, "purpose", "vec")
     idx = F.col("purpose_index").cast("int")
     return encoded.select(
         "id", "ingested_at", "purpose",

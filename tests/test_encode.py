@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditflow.operators.encode import indicator_names, one_hot
+from creditflow.operators.encode import indicator_names, one_hot, one_hot_sparse
 from creditflow.operators.metrics import curve_areas
 
 
@@ -24,3 +24,11 @@ def test_one_hot_has_no_limit_of_values(spark):
 
 def test_areas_without_rows(spark):
     assert curve_areas(spark.createDataFrame([], "label int, score double")).count() <= 1
+
+
+def test_sparse_vectors_of_no_rows_and_of_many_values(spark):
+    assert one_hot_sparse(spark.createDataFrame([], "purpose string"), "purpose")[0].count() == 0
+    rows, k = one_hot_sparse(spark.range(3000).selectExpr("lpad(id, 4, '0') as purpose").union(spark.sql("select null")), "purpose")
+    assert k == 3000
+    for r in rows.collect():
+        assert r.vec.size == 3000 and list(r.vec.indices) == ([] if r.purpose is None else [int(r.purpose)])

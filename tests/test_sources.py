@@ -43,7 +43,7 @@ def test_csv_round_trip_is_lossless(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     uri = run_dir(spark, "test-csv")
     write_csv(df, uri)
-    back = scan_csv_schema(spark, uri, SCHEMA).orderBy("id").collect()
+    back = scan_csv_schema(spark, uri, SCHEMA, multi_line=True).orderBy("id").collect()
     for want, got in zip(ROWS, back):
         for a, b in zip(want, got):
             if isinstance(a, float) and a != a:
@@ -62,7 +62,7 @@ def test_every_part_file_has_a_header_and_overwrite_replaces(spark):
     for p in parts:
         with open(p, encoding="utf-8") as fh:
             assert fh.readline().startswith("id,s,t,x")
-    assert scan_csv_schema(spark, uri, SCHEMA).count() == len(ROWS)
+    assert scan_csv_schema(spark, uri, SCHEMA, multi_line=True).count() == len(ROWS)
 
 
 def test_pipe_separated_multiline_read(spark):
@@ -128,3 +128,13 @@ def test_jdbc_overwrite_skips_empty_and_append_adds(spark):
     assert read_jdbc(spark, url, "T1", driver=driver).count() == 4
 
 
+def test_a_large_file_is_read_by_several_tasks(spark):
+    uri = run_dir(spark, "test-csv-split")
+    write_csv(spark.range(20_000).selectExpr("id", "repeat('x', 20) as s"), uri, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = scan_csv_schema(spark, uri, "id long, s string")
+        assert back.rdd.getNumPartitions() > 2 and back.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
