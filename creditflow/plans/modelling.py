@@ -33,7 +33,7 @@ from creditflow.operators.models import (
     score,
     without_summary,
 )
-from creditflow.operators.neighbours import exact_knn, lsh_knn, smote
+from creditflow.operators.neighbours import approximate_knn, exact_knn, smote
 from creditflow.operators.profile import column_info, describe
 from creditflow.operators.ranking import global_position
 from creditflow.operators.sampling import (
@@ -195,7 +195,7 @@ def run_classify_smote(
     included, between a defaulted training loan and one of its ``k`` nearest
     defaulted training loans. The neighbour search is exact at every size,
     and its cost grows with the square of those loans; ``approximate`` asks
-    for the search by hashes instead.
+    for the search inside groups of close loans instead.
     """
     rows = model_rows(loans)
     encoded, features, enc = _encoded_model_rows(rows)
@@ -209,7 +209,7 @@ def run_classify_smote(
         ).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
         n_new = counts.get(0, 0) - counts.get(1, 0)
-        nbrs = (lsh_knn if approximate else exact_knn)(minority, "__row", features, k)
+        nbrs = (approximate_knn if approximate else exact_knn)(minority, "__row", features, k)
         synthetic = smote(minority, "__row", features, n_new, k, seed, nbrs)
         augmented = train.select(LABEL, *[F.col(c).cast("double") for c in features]).unionByName(
             synthetic.select(LABEL, *[F.col(c).cast("double") for c in features])
@@ -229,7 +229,7 @@ def run_classify_smote(
 def smote_rows(
     spark: SparkSession, loans: DataFrame, seed: int = DEFAULT_SEED, k: int = 5, approximate: bool = True
 ) -> DataFrame:
-    """Synthetic defaulted loans that level the classes of the model rows (LSH neighbours by default)."""
+    """Synthetic defaulted loans that level the classes of the model rows (approximate neighbours by default)."""
     rows = model_rows(loans)
     encoded, features, _ = _encoded_model_rows(rows)
     minority = global_position(
@@ -237,7 +237,7 @@ def smote_rows(
     )
     counts = {r[LABEL]: r["count"] for r in encoded.groupBy(LABEL).count().collect()}
     n_new = counts.get(0, 0) - counts.get(1, 0)
-    nbrs = (lsh_knn if approximate else exact_knn)(minority, "__row", features, k)
+    nbrs = (approximate_knn if approximate else exact_knn)(minority, "__row", features, k)
     return smote(minority, "__row", features, n_new, k, seed, nbrs).select(
         "synthetic", F.col("__row").alias("base_row"), LABEL, *[F.col(c).cast("double") for c in features]
     )
@@ -336,13 +336,18 @@ def complete_rate_rows(obs: DataFrame) -> DataFrame:
 def run_regress_target(spark: SparkSession, obs: DataFrame, model_uri: str, seed: int = DEFAULT_SEED) -> dict:
     """Profile, split 80/20, fit least squares with intercept, report test error, store the model.
 
-    Returns the report rows (``term, value``) and the profile tables: the
-    first five rows by id, the numeric summary and the column listing.
+    Returns the report rows (``term, value``) and three stored tables that
+    profile the observations as read, before rows with NULLs are dropped:
+    ``head`` (the first five rows by id), ``profile`` (the numeric summary)
+    and ``columns`` (position, type and non-NULL count of each column).
     """
+    profile = {
+        "head": obs.orderBy("id").limit(5), "profile": describe(obs, [*RATE_FEATURE_COLUMNS, "target"]), "columns": column_info(obs),
+    }
+    folder = run_dir(spark, "rate-profile")
+    for name, table in profile.items():
+        table.write.parquet(f"{folder}/{name}")
     rows = complete_rate_rows(obs)
-    head = rows.orderBy("id").limit(5)
-    profile = describe(rows, [*RATE_FEATURE_COLUMNS, "target"])
-    info = column_info(rows)
     features = [c for c in rows.columns if c not in ("id", "target")]
     split = random_split(rows, 0.2, seed, key=["id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -355,7 +360,7 @@ def run_regress_target(spark: SparkSession, obs: DataFrame, model_uri: str, seed
     finally:
         split.unpersist()
     report = spark.createDataFrame(terms, "term string, value double")
-    return {"report": report, "head": head, "profile": profile, "columns": info}
+    return {"report": report, **{name: spark.read.parquet(f"{folder}/{name}") for name in profile}}
 
 
 def linreg_fit(spark: SparkSession, obs: DataFrame) -> DataFrame:
@@ -419,7 +424,7 @@ def stratified_cv_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smote_lsh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Synthetic defaulted loans from LSH neighbours that level the model rows' classes."""
+    """Synthetic defaulted loans from approximate neighbours that level the model rows' classes."""
     return smote_rows(spark, _loans(spark, tables_dir), approximate=True)
 
 

@@ -19,14 +19,12 @@ state lives on disk.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditflow.functions.columns import first_of_month, ratio_half_up
-from creditflow.operators.clean import filter_null_sentinel
+from creditflow.operators.clean import FEATURE_PURPOSES, filter_in, filter_null_sentinel
 from creditflow.operators.features import risk_features
 from creditflow.operators.latest import (
     MERGED_COLUMNS,
@@ -44,9 +42,9 @@ DAY_MICROS = 86_400_000_000
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream over Parquet files as they arrive in ``folder``, oldest first."""
+    """A stream over Parquet files as they arrive in ``folder``, oldest first; without a limit a batch takes all that wait."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -65,7 +63,7 @@ def _run(writer, available_now: bool = True):
 
 
 def run_loan_etl_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> str:
     """Append deduplicated, featured educational and small-business loans to a Parquet folder.
 
@@ -74,7 +72,8 @@ def run_loan_etl_stream(
     loses nor repeats rows.
     """
     loans = arriving_files(spark, input_dir, LOAN_RECORD_SCHEMA, files_per_batch)
-    features = risk_features(filter_null_sentinel(loans.dropDuplicates()))
+    # Only rows of these purposes enter the state of the deduplication.
+    features = risk_features(filter_in(loans, "purpose", FEATURE_PURPOSES).dropDuplicates())
     writer = (
         features.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
@@ -87,7 +86,7 @@ def run_loan_etl_stream(
 
 
 def run_default_rate_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> str:
     """Keep a rate table per purpose up to date; each batch replaces the whole table.
 
@@ -95,7 +94,7 @@ def run_default_rate_stream(
     the complete result of every batch overwrites ``output_dir``.
     """
     loans = arriving_files(spark, input_dir, LOAN_RECORD_SCHEMA, files_per_batch)
-    counts = filter_null_sentinel(loans.dropDuplicates()).groupBy("purpose").agg(
+    counts = filter_null_sentinel(loans).dropDuplicates().groupBy("purpose").agg(
         F.count(F.lit(1)).alias("num_loans"), F.sum("not_fully_paid").cast("bigint").alias("num_defaults")
     )
 
@@ -151,7 +150,7 @@ def monthly_lateness(rows: DataFrame, w_before: int | None, last_ts: int | None,
 
 
 def run_monthly_default_rate_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> str:
     """Default rate per issue month over arriving loans, dropping rows too late for their month.
 
@@ -242,15 +241,17 @@ def run_feed_upsert_stream(
     input_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> str:
     """Merge streamed feed versions into the loan table by id.
 
-    The table is the latest record state (``<table_dir>/base``, written once)
-    plus one folder of newest-per-id versions per micro-batch
-    (``<table_dir>/versions/batch_id=<n>``, overwritten on replay). Reading it
-    with :func:`read_merged_table` applies the versions in time order: a
-    version replaces the stored row only when it is strictly newer.
+    ``<table_dir>/base`` holds the latest record state, written once. Each
+    micro-batch merges its newest version per id into the table that the batch
+    before left, and writes the result as a whole table: batches with even
+    numbers to ``<table_dir>/even``, the others to ``<table_dir>/odd``. So a
+    replayed batch starts from the same table again, and two copies are kept
+    however many batches run. A version replaces the stored row only when it
+    is strictly newer.
     """
     base = f"{table_dir}/base"
     if not path_exists(spark, f"{base}/_SUCCESS"):
@@ -258,21 +259,30 @@ def run_feed_upsert_stream(
     feed = arriving_files(spark, input_dir, LOAN_FEED_SCHEMA, files_per_batch)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        feed_as_state(latest_feed_versions(batch)).write.mode("overwrite").parquet(
-            f"{table_dir}/versions/batch_id={batch_id}"
-        )
+        before = spark.read.parquet(_merged_folder(table_dir, batch_id - 1) if batch_id else base).select(*MERGED_COLUMNS)
+        merged = merge_versions(before.unionByName(feed_as_state(latest_feed_versions(batch))))
+        merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(_merged_folder(table_dir, batch_id))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge_batch)
     _run(writer)
     return table_dir
 
 
+def _merged_folder(table_dir: str, batch_id: int) -> str:
+    """Where the table lies as batch ``batch_id`` left it."""
+    return f"{table_dir}/{'odd' if batch_id % 2 else 'even'}"
+
+
 def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged loan table: base state and every committed batch of versions."""
-    parts = [spark.read.parquet(f"{table_dir}/base")]
-    for b in _batch_folders(spark, f"{table_dir}/versions"):
-        parts.append(spark.read.parquet(f"{table_dir}/versions/batch_id={b}"))
-    return merge_versions(reduce(DataFrame.unionByName, parts)).select(*MERGED_COLUMNS)
+    """The merged loan table as the last complete batch left it."""
+    newest, table = -1, spark.read.parquet(f"{table_dir}/base")
+    for folder in (_merged_folder(table_dir, 0), _merged_folder(table_dir, 1)):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            merged = spark.read.parquet(folder)
+            row = merged.select("batch_id").first()  # the same in all rows
+            if row and row["batch_id"] > newest:
+                newest, table = row["batch_id"], merged
+    return table.select(*MERGED_COLUMNS)
 
 
 # ------------------------------------------------------------------ quality metrics
@@ -298,7 +308,7 @@ def batch_quality(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def run_quality_metrics_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> str:
     """Emit per-batch row counts, default counts and NULL shares while loan records arrive.
 

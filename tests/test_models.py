@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from creditflow.operators.models import fit_forest, fit_linear, linear_terms, load_model, save_model, score
-from creditflow.operators.neighbours import exact_knn, lsh_knn, smote
+from creditflow.operators.neighbours import approximate_knn, exact_knn, smote
 from creditflow.plans.model_data import LABEL, model_rows
-from creditflow.plans.modelling import complete_rate_rows, linreg_fit, score_latest_loans
+from creditflow.plans.modelling import complete_rate_rows, linreg_fit, run_regress_target, score_latest_loans
 from creditflow.plans.schemas import LOAN_FEATURE_COLUMNS, RATE_FEATURE_COLUMNS
 from creditflow.sources.tables import read_table, run_dir
 
@@ -61,11 +61,25 @@ def test_exact_knn_matches_brute_force(spark):
         assert [nbrs[i][k] for k in range(5)] == want
 
 
-def test_lsh_knn_gives_every_point_k_neighbours(spark):
-    _, df = _points(spark, 200, 5)
-    got = lsh_knn(df, "pid", ["a", "b", "c"], 5)
+def test_approximate_knn_finds_most_neighbours(spark):
+    _, df = _points(spark, 1000, 5)
+    exact = exact_knn(df, "pid", ["a", "b", "c"], 5).select("pid", "neighbour")
+    same = approximate_knn(df, "pid", ["a", "b", "c"], 5).select("pid", "neighbour")
+    assert same.exceptAll(exact).isEmpty() and same.count() == 5000  # one group holds them all
+    got = approximate_knn(df, "pid", ["a", "b", "c"], 5, group_rows=200).cache()
     counts = got.groupBy("pid").count()
-    assert counts.count() == 200 and counts.filter(F.col("count") != 5).count() == 0
+    assert counts.count() == 1000 and counts.filter("count != 5").isEmpty()
+    recall = got.join(exact, ["pid", "neighbour"]).count() / 5000
+    assert recall > 0.8
+
+
+def test_regression_profiles_the_rows_as_read(spark, small_dir):
+    obs = read_table(spark, small_dir, "rate_observations").withColumn("target", F.expr("if(id % 10 = 0, null, target)"))
+    out = run_regress_target(spark, obs, run_dir(spark, "test-regression"))
+    report = {r.term: r.value for r in out["report"].collect()}
+    assert report["test_rows"] == math.ceil(0.2 * complete_rate_rows(obs).count())
+    assert [r.id for r in out["head"].collect()] == [r.id for r in obs.orderBy("id").limit(5).collect()]
+    assert out["columns"].count() == len(obs.columns) and out["profile"].count() > 0
 
 
 def test_smote_rows_lie_between_parents(spark):

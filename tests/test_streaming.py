@@ -61,9 +61,9 @@ def test_monthly_and_upsert_streams_match_batch(spark, small_dir):
     src = f"{base}/in"
     first, rest = _deliver(spark, small_dir, "loan_records", "ingested_at", src, 4)
     first()
-    loan_stream.run_monthly_default_rate_stream(spark, src, f"{base}/monthly", f"{base}/ck1")
+    loan_stream.run_monthly_default_rate_stream(spark, src, f"{base}/monthly", f"{base}/ck1", files_per_batch=1)
     rest()
-    out = loan_stream.run_monthly_default_rate_stream(spark, src, f"{base}/monthly", f"{base}/ck1")
+    out = loan_stream.run_monthly_default_rate_stream(spark, src, f"{base}/monthly", f"{base}/ck1", files_per_batch=1)
     want = loan_stream.monthly_default_rate(read_table(spark, small_dir, "loan_records"))
     assert bag(spark.read.parquet(out).collect()) == bag(want.collect())
 
@@ -71,9 +71,21 @@ def test_monthly_and_upsert_streams_match_batch(spark, small_dir):
     records = read_table(spark, small_dir, "loan_records")
     first, rest = _deliver(spark, small_dir, "loan_feed_raw", "updated_at", feed_src, 4)
     first()
-    loan_stream.run_feed_upsert_stream(spark, records, feed_src, f"{base}/table", f"{base}/ck2")
+    loan_stream.run_feed_upsert_stream(spark, records, feed_src, f"{base}/table", f"{base}/ck2", files_per_batch=1)
     rest()
-    loan_stream.run_feed_upsert_stream(spark, records, feed_src, f"{base}/table", f"{base}/ck2")
+    loan_stream.run_feed_upsert_stream(spark, records, feed_src, f"{base}/table", f"{base}/ck2", files_per_batch=1)
     merged = loan_stream.read_merged_table(spark, f"{base}/table")
     batch = merged_loan_state(records, read_table(spark, small_dir, "loan_feed_raw"))
     assert bag(merged.collect()) == bag(batch.collect())
+
+
+def test_quality_metrics_cover_each_batch(spark, odd_dir):
+    base = run_dir(spark, "test-stream3")
+    first, rest = _deliver(spark, odd_dir, "loan_records", "ingested_at", f"{base}/in", 3)
+    first()
+    rest()
+    out = spark.read.parquet(loan_stream.run_quality_metrics_stream(spark, f"{base}/in", f"{base}/out", f"{base}/ck", files_per_batch=1))
+    loans = read_table(spark, odd_dir, "loan_records")
+    assert out.select("batch_id").distinct().count() == len(spark.read.parquet(f"{base}/in").inputFiles())
+    sums = {r[0]: (r[1], r[2]) for r in out.groupBy("column_name").sum("num_rows", "num_nulls").collect()}
+    assert sums == {c: (loans.count(), loans.filter(F.col(c).isNull()).count()) for c in loans.columns}
