@@ -10,6 +10,7 @@ beyond each count, are calibrated on other labelled texts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,23 +30,27 @@ LABELLED = 20_000
 ORDINARY_WORDS = 6_000
 TOXIC_WORDS = 4_000
 #: A toxic segment is in at least this share of the toxic texts, and so many, which leaves out what only
-#: copies of a few texts hold; and its share of them is so many times that of the others.
+#: copies of a few texts hold; and it occurs so many times as often in a toxic text as in another.
 LEAST_SHARE = 0.025
 LEAST_TEXTS = 5
-LEAST_RATIO = 30
+LEAST_RATIO = 10
+#: Of a segment's occurrences in one text so many count, so that no single text decides.
+MOST_TIMES = 16
 #: Segments are whole words and word starts of these lengths.
 STARTS = (4, 5)
 STEPS = 5
 TABLE_WORDS = 300_000
 LONG_WORD = 64
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _compressor(content: bytes):
-    """Compresses with ``content`` as its dictionary and without headers, so that lengths compare."""
+    """Compresses with ``content`` as its dictionary and without headers, so that lengths compare.
+
+    The search is deep enough to find matches far from the dictionary's end, where the toxic segments are.
+    """
     parameters = zstandard.ZstdCompressionParameters.from_level(
         3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0,
-        min_match=4, strategy=zstandard.STRATEGY_LAZY2, window_log=18,
+        min_match=4, strategy=zstandard.STRATEGY_LAZY2, window_log=18, chain_log=18, hash_log=17, search_log=7, target_length=64,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -86,21 +91,40 @@ def _table(dictionaries: tuple[bytes, bytes]) -> WindowTable:
     return _tables[key]
 
 
-def _start(n: int):
-    return lambda word: F.substring(word, 1, n)
-
-
-def train_dictionaries(labelled: DataFrame, text: str, label: str) -> tuple[bytes, bytes]:
-    """Contents of the toxic and of the ordinary dictionary; the most telling segments stand last."""
-    whole = F.split(F.lower(text), _WHITE_SPACE)
-    starts = [F.transform(whole, _start(n)) for n in STARTS]
-    words = labelled.select(F.col(label).alias("y"), F.explode(F.array_distinct(F.concat(whole, *starts))).alias("word"))
-    counts = words.filter("word != ''").groupBy("word").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("other"))
-    texts = labelled.agg(F.sum(label), F.count(F.lit(1))).first()
+def _segment_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per segment how often it occurs in toxic and in other texts, and in how many of each it does."""
+    for whole in batches:
+        for a, b in text_slices(whole, "text"):
+            times, texts = (Counter(), Counter()), (Counter(), Counter())
+            part = whole.slice(a, b - a)
+            for text, y in zip(part.column("text").to_pylist(), part.column("y").to_pylist(), strict=True):
+                found: Counter = Counter()
+                for word, n in Counter((text or "").lower().split()).items():
+                    for segment in {word, *[word[:k] for k in STARTS]}:
+                        found[segment] += n
+                times[y].update({x: min(n, MOST_TIMES) for x, n in found.items()})
+                texts[y].update(found.keys())
+            words = list(texts[0].keys() | texts[1].keys())
+            columns = [pa.array([c[w] for w in words], pa.int64()) for c in (times[1], times[0], texts[1], texts[0])]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *columns], ["word", "toxic", "other", "toxic_texts", "other_texts"])
+
+
+def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
+    """Contents of the toxic and of the ordinary dictionary, from ``text`` and ``y``; the most telling segments stand last.
+
+    Segments count by how often they occur: some are in ordinary texts too, but only toxic texts repeat them.
+    """
+    columns = ["toxic", "other", "toxic_texts", "other_texts"]
+    found = labelled.select("text", "y").mapInArrow(_segment_counts, ", ".join(["word string", *[f"{c} long" for c in columns]]))
+    counts = stored(found.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]), "segment-counts")
+    texts = labelled.agg(F.sum("y"), F.count(F.lit(1))).first()
     toxic, other = texts[0] or 0, texts[1] - (texts[0] or 0)
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1))
-    telling = counts.filter((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (ratio > LEAST_RATIO) & (F.length("word") > 2))
-    lists = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "word").limit(TOXIC_WORDS), counts.filter("other > 0").orderBy(F.desc("other"), "word").limit(ORDINARY_WORDS)
+    telling = (F.col("toxic_texts") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (ratio > LEAST_RATIO) & (F.length("word") > 2)
+    lists = (
+        counts.filter(telling).orderBy(F.desc(F.col("toxic") * F.log(ratio)), "word").limit(TOXIC_WORDS),
+        counts.filter(~telling & (F.col("other") > 0)).orderBy(F.desc("other_texts"), "word").limit(ORDINARY_WORDS),
+    )
     return tuple((" " + " ".join(r["word"] for r in reversed(x.select("word").collect())) + " ").encode() for x in lists)
 
 
@@ -150,7 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
     sample = known.filter(draw < int(share * 1_000_000))
     texts = docs.select(id_column, text).join(F.broadcast(sample), id_column)  # the sample is bounded
     texts = stored(texts.select(F.col(text).alias("text"), F.col("__y").alias("y"), (F.pmod(F.xxhash64(F.col(id_column), F.lit("half")), F.lit(2)) == 0).alias("first")), "labelled-texts")
-    dictionaries = train_dictionaries(texts.filter("first"), "text", "y")
+    dictionaries = train_dictionaries(texts.filter("first"))
     values = lambda x: pa.array(_features(x, dictionaries).tolist(), pa.list_(pa.float64()))
     rows = _map(texts.filter("not first").select("text", "y"), "text", "x", T.ArrayType(T.DoubleType()), values).select("x", "y").collect()
     x = np.array([r["x"] for r in rows]).reshape(len(rows), 2 * STEPS)

@@ -163,6 +163,14 @@ def test_toxicity_finds_marked_words(spark):
     assert np.mean([(r.score >= 0.5) == r.toxic for r in out]) > 0.97
 
 
+def test_toxicity_finds_words_that_only_toxic_texts_repeat(spark):
+    # Made-up texts; every fourth holds one word five times that the others of its kind hold once at most.
+    rows = [(i, prose(60) + " grumblig" * (5 if i % 4 == 0 else i % 4 == 1 and i % 5 == 0), i % 4 == 0) for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    out = toxicity.fit(df, df.filter("doc_id < 900")).score(df.filter("doc_id >= 900")).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in out]) > 0.97
+
+
 def test_cotraining_separates_by_text(spark):
     rows = [(i, prose(60) if i % 3 else "same word " * 30, "h", "en") for i in range(600)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
