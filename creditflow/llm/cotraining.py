@@ -1,27 +1,33 @@
 """A quality classifier by co-training.
 
 One classifier sees a document's text, the other its metadata. Over some
-rounds each labels the documents that it is sure of for the other one. Both
-views are then calibrated together on labelled documents kept aside, and score
-all documents. Models are fitted on bounded samples of feature rows; features
-and scores are DataFrame expressions.
+rounds each labels the documents that it is sure of for the other one, among
+all documents. These labels also count in the mean label of each metadata value,
+so that values without any given label are learnt about. Both views are then
+calibrated together on labelled documents kept aside, and score all documents.
+Given labels are sampled; the models are fitted on all rows, by sums per task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm.logistic import fit_logistic, predict
-from creditflow.llm.tables import stored
+from creditflow.llm.logistic import fit_logistic
+from creditflow.llm.tables import if_small, stored
 from creditflow.sources.tables import read_table
 
-#: At most about so many labelled and so many unlabelled documents are learnt from.
+#: At most about so many given labels are learnt from.
 SAMPLE = 20_000
 ROUNDS = 3
 SURE = 0.98
 PRIOR = 20.0
+#: A document's metadata count by the labels of the other folds, so that they never tell its own.
+FOLDS = 4
 _WORD = r"[\x20\x09-\x0D]+"
 
 
@@ -44,33 +50,59 @@ def text_view(text: str = "text") -> list[Column]:
     ]
 
 
-def _confident(p: np.ndarray) -> np.ndarray:
-    return (p >= SURE) | (p <= 1 - SURE)
-
-
-def _rates(rows: list, column: str, y: np.ndarray) -> dict:
-    """Per value of a metadata column its number of labelled rows and the sum of their labels."""
-    out: dict = {}
-    for r, label in zip(rows, y, strict=True):
-        n, total = out.get(r[column], (0, 0.0))
-        out[r[column]] = n + 1, total + label
-    return out
+def fit_all(rows: DataFrame, x: list[str], y: str, start: np.ndarray | None = None, steps: int = 50) -> np.ndarray:
+    """What :func:`fit_logistic` gives for the columns ``x`` of all rows whose ``y`` isn't NULL.
 
-
-def cotrain(text: np.ndarray, meta: np.ndarray, y: np.ndarray, pool_text: np.ndarray, pool_meta: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the text and of the metadata classifier.
-
-    In each round the documents of the pool of which one view is sure are
-    added, with its labels, to what the other view learns from.
+    Each Newton step adds up the derivatives of all tasks. ``start``: weights to begin with.
     """
-    for_text = for_meta = (np.zeros(0, int), np.zeros(0))
-    for _ in range(rounds + 1):
-        by_text = fit_logistic(np.concatenate([text, pool_text[for_text[0]]]), np.concatenate([y, for_text[1]]))
-        by_meta = fit_logistic(np.concatenate([meta, pool_meta[for_meta[0]]]), np.concatenate([y, for_meta[1]]))
-        p, q = predict(pool_text, by_text), predict(pool_meta, by_meta)
-        sure_p, sure_q = np.flatnonzero(_confident(p)), np.flatnonzero(_confident(q))
-        for_meta, for_text = (sure_p, np.round(p[sure_p])), (sure_q, np.round(q[sure_q]))
-    return by_text, by_meta
+    rows, size = rows.filter(F.col(y).isNotNull()).select(*x, y), len(x) + 1
+    sums = rows.agg(F.count(F.lit(1)), F.sum(y), F.min(y), F.max(y), *[F.avg(c) for c in x], *[F.stddev_pop(c) for c in x]).first()
+    if not sums[0] or sums[2] == sums[3]:
+        share = ((sums[1] or 0.0) + 0.5) / (sums[0] + 1)
+        return np.append(np.zeros(len(x)), np.log(share / (1 - share)))
+    mean, scale = np.array(sums[4 : 3 + size], float), np.array(sums[3 + size :], float)
+    scale[scale < 1e-12] = 1.0
+    penalty = np.diag(np.append(np.ones(len(x)), 1e-6))
+    w = np.zeros(size) if start is None else np.append(start[:-1] * scale, start[-1] + start[:-1] @ mean)
+    for _ in range(steps):
+
+        def derivatives(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size, size + 1))
+            for batch in batches:
+                columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                z = np.column_stack([(np.column_stack(columns[:-1]) - mean) / scale, np.ones(len(columns[-1]))])
+                p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+                total += np.column_stack([(z * (p * (1 - p))[:, None]).T @ z, z.T @ (columns[-1] - p)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["i", "v"])
+
+        found = rows.mapInArrow(derivatives, "i long, v double").groupBy("i").agg(F.sum("v")).collect()
+        total = np.array([v for _, v in sorted(found)]).reshape(size, size + 1)
+        step = np.linalg.solve(total[:, :-1] + penalty, total[:, -1] - penalty @ w)
+        w = w + step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-4:
+            break
+    return np.append(w[:-1] / scale, w[-1] - (w[:-1] * mean / scale).sum())
+
+
+def _sure(logit: Column) -> Column:
+    """The label that a view gives a document, or NULL where it isn't sure."""
+    p = _sigmoid(logit)
+    return F.when(p >= SURE, 1.0).when(p <= 1 - SURE, 0.0)
+
+
+def _with_means(rows: DataFrame, meta: tuple[str, ...], label: str, mean: float) -> DataFrame:
+    """Add for each metadata column the mean ``label`` of the row's value in the other folds, as ``__m0``, ``__m1``, ..."""
+    for j, c in enumerate(meta):
+        inside = [F.when(F.col("__fold") == k, F.col(label)) for k in range(FOLDS)]
+        sums = rows.filter(F.col(label).isNotNull() & F.col(c).isNotNull()).groupBy(F.col(c).alias("__v")).agg(
+            F.count(label).alias("__n"), F.sum(label).alias("__s"),
+            F.array(*[F.count(x) for x in inside]).alias("__ns"), F.array(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in inside]).alias("__ss"),
+        )
+        n, total = F.col("__n") - F.get("__ns", F.col("__fold")), F.col("__s") - F.get("__ss", F.col("__fold"))
+        joined = rows.join(if_small(stored(sums, "label-means")), F.col(c) == F.col("__v"), "left")
+        value = F.coalesce((total + PRIOR * mean) / (n + PRIOR), F.lit(mean))
+        rows = joined.withColumn(f"__m{j}", value).drop("__v", "__n", "__s", "__ns", "__ss")
+    return rows
 
 
 def _linear(columns: list[Column], weights: np.ndarray) -> Column:
@@ -98,41 +130,27 @@ def quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text:
     known = labels.select(id_column, F.col(label).cast("double").alias("__y")).dropna()
     draw = lambda n, salt: F.pmod(F.xxhash64(F.col(id_column), F.lit(salt)), F.lit(1_000_000)) < int(min(1.0, SAMPLE / max(n, 1)) * 1_000_000)
     sample = known.filter(draw(known.count(), "labelled"))
-    rows = features.join(F.broadcast(sample), id_column).withColumn("__aside", F.pmod(F.xxhash64(F.col(id_column), F.lit("aside")), F.lit(4)) == 0).collect()
-    pool = features.filter(draw(features.count(), "pool")).select(*meta, *names).collect()
-
-    y, aside = np.array([r["__y"] for r in rows], float), np.array([r["__aside"] for r in rows], bool)
-    mean = (y.sum() + 0.5) / (len(y) + 1)
-    learnt = [r for r, a in zip(rows, aside, strict=True) if not a]
-    rates = {c: _rates(learnt, c, y[~aside]) for c in meta}
-
-    def meta_view(which: list, own: np.ndarray | None = None) -> np.ndarray:
-        """``own``: the rows' labels, which their own features must not hold."""
-        out = np.zeros((len(which), len(meta)))
-        for j, c in enumerate(meta):
-            for i, r in enumerate(which):
-                n, total = rates[c].get(r[c], (0, 0.0)) if r[c] is not None else (0, 0.0)
-                if own is not None and n:
-                    n, total = n - 1, total - own[i]
-                out[i, j] = (total + PRIOR * mean) / (n + PRIOR)
-        return out
-
-    matrix = lambda which: np.array([[r[n] for n in names] for r in which], float).reshape(len(which), len(names))
-    by_text, by_meta = cotrain(matrix(learnt), meta_view(learnt, y[~aside]), y[~aside], matrix(pool), meta_view(pool))
-    kept_aside = [r for r, a in zip(rows, aside, strict=True) if a]
-    logit = lambda p: np.log(p / (1 - p))
-    views = np.column_stack([logit(predict(matrix(kept_aside), by_text)), logit(predict(meta_view(kept_aside), by_meta))])
-    combined = fit_logistic(views, y[aside])
-
-    meta_columns = []
-    scored = features
-    for j, c in enumerate(meta):  # as many values as the sample has at most
-        table = [(k, float((t + PRIOR * mean) / (n + PRIOR))) for k, (n, t) in rates[c].items() if k is not None]
-        values = docs.sparkSession.createDataFrame(table, f"__v{j} {docs.schema[c].dataType.simpleString()}, __m{j} double")
-        scored = scored.join(F.broadcast(values), F.col(c) == F.col(f"__v{j}"), "left")
-        meta_columns.append(F.coalesce(f"__m{j}", F.lit(float(mean))))
+    sample = stored(sample.groupBy(id_column).agg(F.avg("__y").alias("__y")), "quality-labels")
+    part = lambda salt: F.pmod(F.xxhash64(F.col(id_column), F.lit(salt)), F.lit(FOLDS)).cast("int")
+    rows = features.join(F.broadcast(sample), id_column, "left").withColumns({"__aside": part("aside") == 0, "__fold": part("fold")})
+    given = F.when(~F.col("__aside"), F.col("__y"))
+    n, total = sample.agg(F.count("__y"), F.coalesce(F.sum("__y"), F.lit(0.0))).first()
+    mean = float((total + 0.5) / (n + 1))
+
     bounded = lambda x: F.greatest(F.lit(-30.0), F.least(F.lit(30.0), x))
-    scored = scored.select(id_column, bounded(_linear([F.col(n) for n in names], by_text)).alias("__a"), bounded(_linear(meta_columns, by_meta)).alias("__b"))
+    means = [f"__m{j}" for j in range(len(meta))]
+    by_text = by_meta = None
+    scored = rows.withColumn("__b", F.lit(0.0))
+    for _ in range(ROUNDS + 1):
+        by_text = fit_all(scored.withColumn("__l", F.coalesce(given, _sure(F.col("__b")))), names, "__l", by_text)
+        labelled = rows.withColumn("__a", bounded(_linear([F.col(c) for c in names], by_text)))
+        labelled = labelled.withColumn("__l", F.coalesce(given, _sure(F.col("__a"))))
+        viewed = stored(_with_means(labelled, meta, "__l", mean), "quality-views")
+        by_meta = fit_all(viewed, means, "__l", by_meta)
+        scored = viewed.withColumn("__b", bounded(_linear([F.col(c) for c in means], by_meta)))
+
+    aside = scored.filter(F.col("__aside") & F.col("__y").isNotNull()).select("__a", "__b", "__y").collect()  # of the sample
+    combined = fit_logistic(np.array([r[:2] for r in aside], float).reshape(len(aside), 2), np.array([r[2] for r in aside], float))
     score = _sigmoid(_linear([F.col("__a"), F.col("__b")], combined))
     return scored.select(id_column, _sigmoid(F.col("__a")).alias("text_score"), _sigmoid(F.col("__b")).alias("meta_score"), score.alias("score"), (score >= 0.5).alias("kept"))
 

@@ -178,6 +178,16 @@ def test_cotraining_separates_by_text(spark):
     assert np.mean([r.kept == bool(r.doc_id % 3) for r in out if r.doc_id >= 400]) > 0.98
 
 
+def test_cotraining_learns_about_sources_without_labels(spark):
+    # Made-up texts; each source has texts of one kind, and those of a and c have no labels.
+    rows = [(i, prose(60) if i % 2 else "same word " * 30, "bdac"[i % 2 + 2 * (i % 4 > 1)], "en") for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = df.filter("source in ('b', 'd')").selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    out = cotraining.quality(df, labels).join(df, "doc_id").groupBy("source").avg("meta_score").collect()
+    scores = dict(map(tuple, out))
+    assert scores["d"] > 0.9 and scores["c"] > 0.9 and scores["a"] < 0.1 and scores["b"] < 0.1
+
+
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20 + [(0, [0.5, 0.5])]
     members = spark.createDataFrame(rows, "__tokens long, __p array<double>")
