@@ -441,5 +441,5 @@ def linreg_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_loans_csv(spark: SparkSession, uri: str) -> DataFrame:
     """Read a loan CSV delivery letting Spark infer the column types."""
-    return scan_csv_infer(spark, uri)
+    return scan_csv_infer(spark, uri, multi_line=True)  # descriptions hold line breaks
 

@@ -138,3 +138,12 @@ def test_a_large_file_is_read_by_several_tasks(spark):
         assert back.rdd.getNumPartitions() > 2 and back.distinct().count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_loan_csv_keeps_descriptions_with_line_breaks(spark, tmp_path):
+    from creditflow.plans.modelling import read_loans_csv
+
+    # A made-up delivery whose first description has a line break and commas.
+    (tmp_path / "loans.csv").write_text('id,desc,loan_amnt\n1,"first line\nsecond, with, commas",500\n2,short,700\n')
+    rows = read_loans_csv(spark, f"file://{tmp_path}/loans.csv").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "first line\nsecond, with, commas", 500), (2, "short", 700)]
