@@ -5,9 +5,9 @@
 2. Sets are partitioned into groups of similar ones: sets that agree on a band
    of minimum hashes join the group of the lowest set in that band. Two sets
    at the threshold miss each other in all bands with a chance below 1e-7.
-3. For each group the union of its n-grams is stored. A set is compared with
-   the others only if it could reach the threshold within what the union
-   shares; the comparison itself is exact.
+3. Within a group a set is compared with the others only if enough of its
+   n-grams are in other sets too to reach the threshold; the comparison
+   itself is exact.
 4. Large groups are split into chunks that all hold the lowest set. Sets that
    don't link with it visit every other chunk, so no link is lost.
 5. Links are joined into components. Within a group only links that connect
