@@ -20,8 +20,9 @@ from creditflow.functions.hashing import seeded_uniform
 from creditflow.llm.tables import stored
 from creditflow.sources.tables import read_table
 
-#: The classifier is fitted on about so many documents at most.
+#: The classifier is fitted on about so many documents, and on about so many of each domain or all it has.
 LABELLED = 5_000
+LEAST_LABELLED = 50
 FEATURES = 1 << 12
 STEPS = 60
 TOLERANCE = 0.001  # of all tokens
@@ -50,10 +51,15 @@ def _with_words(df: DataFrame, text: str) -> DataFrame:
 
 
 def fit_domains(df: DataFrame, domain: str, text: str) -> DomainModel:
-    """Fit the classifier on about LABELLED documents with a domain, drawn by a hash of the text."""
+    """Fit the classifier on about LABELLED documents with a domain, drawn by a hash of the text.
+
+    More are drawn of rare domains, so that each is learnt.
+    """
     known = df.filter(F.col(domain).isNotNull()).select(F.col(domain).cast("string").alias("__domain"), text)
-    share = min(1.0, LABELLED / max(known.count(), 1))
-    draw = F.pmod(F.xxhash64(text, F.lit("mixing")), F.lit(1_000_000)) < int(share * 1_000_000)
+    sizes = stored(known.groupBy("__domain").agg(F.count(F.lit(1)).alias("__n")), "domain-sizes")
+    share = LABELLED / max(sizes.agg(F.sum("__n")).first()[0] or 0, 1)
+    known = known.join(F.broadcast(sizes), "__domain")  # a row for each class of the classifier
+    draw = F.pmod(F.xxhash64(text, F.lit("mixing")), F.lit(1_000_000)) < F.greatest(F.lit(share), LEAST_LABELLED / F.col("__n")) * 1_000_000
     words, scale = HashingTF(numFeatures=FEATURES, inputCol="__words", outputCol="__tf"), Normalizer(p=1.0, inputCol="__tf", outputCol="__x")
     sample = stored(scale.transform(words.transform(_with_words(known.filter(draw), text))).select("__domain", "__x"), "domain-sample")
     domains = sorted(r[0] for r in sample.select("__domain").distinct().collect())

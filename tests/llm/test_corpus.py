@@ -188,6 +188,13 @@ def test_cotraining_learns_about_sources_without_labels(spark):
     assert scores["d"] > 0.9 and scores["c"] > 0.9 and scores["a"] < 0.1 and scores["b"] < 0.1
 
 
+def test_rare_domains_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LABELLED", 20)
+    rows = [(prose(20), f"rare{i % 10}" if i < 30 else "common") for i in range(1500)]
+    model = mixing.fit_domains(spark.createDataFrame(rows, "text string, lang string"), "lang", "text")
+    assert model.domains == ["common", *[f"rare{i}" for i in range(10)]]
+
+
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20 + [(0, [0.5, 0.5])]
     members = spark.createDataFrame(rows, "__tokens long, __p array<double>")
