@@ -30,6 +30,17 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def join_spread(df: DataFrame, values: DataFrame, key: str, places: int = 256) -> DataFrame:
+    """Left-join ``values`` (one row per ``key``) to ``df``, however many rows a key has there.
+
+    The rows of a key are spread over up to ``places`` places by a hash of
+    their values, and only to the places that they take are its values copied.
+    """
+    spread = df.withColumn("__place", F.pmod(F.xxhash64(*[f"`{c}`" for c in df.columns]), F.lit(places)))
+    copies = spread.select(key, "__place").distinct().join(values, key)
+    return spread.join(copies, [key, "__place"], "left").drop("__place")
+
+
 def row_key(*columns: str) -> list[Column]:
     """A 96-bit key of a row's values, as the columns ``__k1`` and ``__k2``."""
     values = [F.col(f"`{c}`") for c in columns]
