@@ -1,8 +1,8 @@
 """Preparation of text corpora for language-model training.
 
-Each module holds one operator over a table of documents (or embeddings) and
-one report function ``(spark, tables_dir) -> DataFrame`` that applies it to a
-whole stored table:
+Each module holds one operator over a table of documents, embeddings or
+conversations, and most have a report function ``(spark, tables_dir) -> DataFrame``
+that applies it to a whole stored table:
 
 * ``token_files``: token ids as Arrow files of equal-length sequences
 * ``suffix_tree``: language-model scores from a probabilistic suffix tree
@@ -14,4 +14,7 @@ whole stored table:
 * ``shards``: balanced shards of contiguous rows
 * ``mixing``: document rates that meet target weights per domain
 * ``vector_links``: near-duplicate embeddings
+* ``chat_format``: conversations as training texts with turn spans and a loss mask
+* ``filter_audit``: what each quality filter removes, in every order of filters
+* ``conversation_trie``: shared beginnings of conversations
 """

@@ -33,8 +33,9 @@ def prefixes(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     ``key`` names the sequence of these turns, ``chars`` counts the code points
     of the last one and ``ends`` tells whether it is the whole conversation.
     """
-    first = turns.select("conv_id").union(ids.select("conv_id")) if ids is not None else turns.select("conv_id")
-    start = first.filter("conv_id is not null").distinct().select("conv_id", F.lit(0).alias("depth"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(0).alias("chars"))
+    start = (turns if ids is None else ids).select("conv_id").filter("conv_id is not null").distinct().select(
+        "conv_id", F.lit(0).alias("depth"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(0).alias("chars")
+    )
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "a", "b")
     hashed = turns.filter("conv_id is not null").select(
@@ -118,7 +119,7 @@ def prefix_trie(turns: DataFrame, ids: DataFrame | None = None, band: int = BAND
     others are ignored. A conversation's turns are ordered by ``turn``, NULL
     first, equal ones by role and then in a fixed order; each counts, repeated
     rows too. NULL roles and texts are empty, and rows without a ``conv_id``
-    are left out. ``ids`` may name further conversations, which have no turns.
+    are left out. ``ids`` names all conversations, if some have no turns.
 
     A node is named by ``conv_id``, the lowest conversation that starts with
     its turns, and ``depth``, their number. ``parent_conv_id`` names the node
