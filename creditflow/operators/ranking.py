@@ -53,9 +53,10 @@ def global_position(
     return ranged.withColumn(name, offset + index + F.lit(1)).drop("__pid", "__mid")
 
 
-def join_group_values(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_group_values(df: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add to each row of ``df`` what ``values`` holds for its group; NULL keys match NULL.
 
+    A row whose group isn't in ``values`` is dropped, or kept with ``how="left"``.
     Rows are never dealt out by their group alone: up to BROADCAST_GROUPS groups are sent to all
     tasks, and more are copied to SALTS places each, over which the rows of a group are spread.
     """
@@ -67,7 +68,7 @@ def join_group_values(df: DataFrame, values: DataFrame, keys: Sequence[str]) ->
         df = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)))
         values = values.withColumn("__place", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         same.append(F.col("__salt") == F.col("__place"))
-    return df.join(values, same).drop("__salt", "__place", *[f"__{k}" for k in keys])
+    return df.join(values, same, how).drop("__salt", "__place", *[f"__{k}" for k in keys])
 
 
 def rank_within(

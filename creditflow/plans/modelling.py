@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.operators.encode import vocabulary
+from creditflow.operators.categories import CategoryEncoder
 from creditflow.operators.latest import latest_loan_state
 from creditflow.operators.metrics import classification_report, curve_areas, mean_squared_error
 from creditflow.operators.models import (
@@ -26,7 +26,6 @@ from creditflow.operators.models import (
     fit_forest,
     fit_linear,
     forest_pipeline,
-    indicator_stage,
     linear_terms,
     load_model,
     save_model,
@@ -85,11 +84,10 @@ def report_rows(spark: SparkSession, scored: DataFrame, label: str = LABEL, auc:
     return out
 
 
-def _encoded_model_rows(rows: DataFrame) -> tuple[DataFrame, list[str], object]:
-    """Model rows with the purpose indicators, the feature names and the encoding stage."""
-    vocab = vocabulary(rows, "purpose")
-    enc, names = indicator_stage("purpose", vocab)
-    return enc.transform(rows), [*LOAN_FEATURE_COLUMNS, *names], enc
+def _stored_rows(loans: DataFrame) -> tuple[DataFrame, CategoryEncoder]:
+    """The model rows, cleaned once and stored, and the encoder of their purposes."""
+    rows = model_rows(loans).checkpoint()
+    return rows, CategoryEncoder.fit_on(rows, "purpose", "purpose_vector")
 
 
 # ----------------------------------------------------------------- classifiers
@@ -104,16 +102,14 @@ def run_classify_oversampled(
     As in the original job the classes are balanced before the split, so
     copies of one defaulted loan can land on both sides.
     """
-    rows = model_rows(loans)
-    vocab = vocabulary(rows, "purpose")
+    rows, encoder = _stored_rows(loans)
     balanced = oversample_minority(rows, LABEL, seed, minority=1, majority=0)
     key = [*rows.columns, "draw"]
     split = random_split(balanced, 0.4, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.filter(F.col("split") == "train")
         test = split.filter(F.col("split") == "test")
-        model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees, max_depth, seed,
-                           categories=vocab)
+        model = fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed)
         save_model(model, model_uri)
         report = _materialize(report_rows(spark, score(model, test)))
     finally:
@@ -131,14 +127,12 @@ def run_classify_weighted(
     max_depth: int = 10,
 ) -> DataFrame:
     """Stratified 60/40 split, balanced class weights, forest, report with ROC AUC, stored model."""
-    rows = model_rows(loans)
-    vocab = vocabulary(rows, "purpose")
+    rows, encoder = _stored_rows(loans)
     split = stratified_split(rows, LABEL, 0.4, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = balanced_weights(split.filter(F.col("split") == "train"), LABEL)
         test = split.filter(F.col("split") == "test")
-        model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees, max_depth, seed,
-                           weight="weight", categories=vocab)
+        model = fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed, weight="weight")
         save_model(model, model_uri)
         report = _materialize(report_rows(spark, score(model, test), auc=True))
     finally:
@@ -167,12 +161,12 @@ def run_feature_importance(
     spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200, max_depth: int = 10
 ) -> DataFrame:
     """Fit and store the weighted classifier, and rank its input columns by the ROC AUC that it loses without them."""
-    split = stratified_split(model_rows(loans), LABEL, 0.4, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, encoder = _stored_rows(loans)
+    split = stratified_split(rows, LABEL, 0.4, seed).persist(StorageLevel.MEMORY_AND_DISK)
     columns = [*LOAN_FEATURE_COLUMNS, "purpose"]
     try:
         train = balanced_weights(split.filter("split = 'train'"), LABEL)
-        model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees, max_depth, seed, weight="weight",
-                           categories=vocabulary(split, "purpose"))
+        model = fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed, weight="weight")
         save_model(model, model_uri)
         areas = permuted_auc(model, split.filter("split = 'test'"), columns, seed)
     finally:
@@ -185,6 +179,20 @@ def run_feature_importance(
     )
 
 
+def _synthetic_defaults(train: DataFrame, k: int, seed: int, approximate: bool) -> DataFrame:
+    """New defaulted loans that level the classes of ``train``, each between two close ones.
+
+    Two purposes are as far apart as their indicator vectors.
+    """
+    columns = [c for c in train.columns if c not in LOAN_FEATURE_COLUMNS]
+    minority = global_position(
+        train.filter(F.col(LABEL) == 1), [F.xxhash64(*train.columns), *LOAN_FEATURE_COLUMNS, *columns], "__row"
+    )
+    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    near = (approximate_knn if approximate else exact_knn)(minority, "__row", LOAN_FEATURE_COLUMNS, k, categories={"purpose": 2.0})
+    return smote(minority, "__row", LOAN_FEATURE_COLUMNS, counts.get(0, 0) - counts.get(1, 0), k, seed, near)
+
+
 def run_classify_smote(
     spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200,
     max_depth: int = 10, k: int = 5, approximate: bool = False,
@@ -193,34 +201,29 @@ def run_classify_smote(
 
     Synthetic rows interpolate every feature, the purpose indicators
     included, between a defaulted training loan and one of its ``k`` nearest
-    defaulted training loans. The neighbour search is exact at every size,
-    and its cost grows with the square of those loans; ``approximate`` asks
-    for the search inside groups of close loans instead.
+    defaulted training loans. The neighbour search is exact;
+    ``approximate`` asks for the search inside groups of close loans instead.
     """
-    rows = model_rows(loans)
-    encoded, features, enc = _encoded_model_rows(rows)
-    split = stratified_split(encoded, LABEL, 0.4, seed, key=rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, encoder = _stored_rows(loans)
+    split = stratified_split(rows, LABEL, 0.4, seed, key=rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    numbers = [F.col(c).cast("double") for c in LOAN_FEATURE_COLUMNS]
+    slot, other, gap = F.col("slot"), F.col("neighbour_slot"), F.col("gap")
     try:
-        train = split.filter(F.col("split") == "train")
-        test = split.filter(F.col("split") == "test")
-        minority = global_position(
-            train.filter(F.col(LABEL) == 1).select(LABEL, *features),
-            [F.xxhash64(*features), *features], "__row",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
-        n_new = counts.get(0, 0) - counts.get(1, 0)
-        nbrs = (approximate_knn if approximate else exact_knn)(minority, "__row", features, k)
-        synthetic = smote(minority, "__row", features, n_new, k, seed, nbrs)
-        augmented = train.select(LABEL, *[F.col(c).cast("double") for c in features]).unionByName(
-            synthetic.select(LABEL, *[F.col(c).cast("double") for c in features])
+        train = encoder.slots(split.filter(F.col("split") == "train").select(LABEL, "purpose", *LOAN_FEATURE_COLUMNS), "slot").checkpoint()
+        synthetic = _synthetic_defaults(train, k, seed, approximate)
+        vector = encoder.getOutputCol()
+        between = F.when(slot == other, encoder.vector((slot, F.lit(1.0)))).when(
+            slot < other, encoder.vector((slot, 1 - gap), (other, gap))
+        ).otherwise(encoder.vector((other, gap), (slot, 1 - gap)))
+        augmented = train.select(LABEL, *numbers, encoder.vector((slot, F.lit(1.0))).alias(vector)).union(
+            synthetic.select(LABEL, *numbers, between.alias(vector))
         )
-        weighted = balanced_weights(augmented, LABEL)
-        fitted = forest_pipeline(features, None, (), LABEL, num_trees, max_depth, seed, "weight").fit(weighted)
-        model = without_summary(PipelineModel(stages=[enc, *fitted.stages]))
+        weighted = balanced_weights(encoder.stored_vectors(augmented), LABEL)
+        stages = forest_pipeline(LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed, "weight").getStages()
+        fitted = Pipeline(stages=stages[1:]).fit(weighted)  # these rows are encoded already
+        model = without_summary(PipelineModel(stages=[encoder, *fitted.stages]))
         save_model(model, model_uri)
-        indicators = [f for f in features if f not in LOAN_FEATURE_COLUMNS]
-        report = _materialize(report_rows(spark, score(model, test.drop(*indicators)), auc=True))
-        minority.unpersist()
+        report = _materialize(report_rows(spark, score(model, split.filter(F.col("split") == "test")), auc=True))
     finally:
         split.unpersist()
     return report
@@ -229,17 +232,14 @@ def run_classify_smote(
 def smote_rows(
     spark: SparkSession, loans: DataFrame, seed: int = DEFAULT_SEED, k: int = 5, approximate: bool = True
 ) -> DataFrame:
-    """Synthetic defaulted loans that level the classes of the model rows (approximate neighbours by default)."""
-    rows = model_rows(loans)
-    encoded, features, _ = _encoded_model_rows(rows)
-    minority = global_position(
-        encoded.filter(F.col(LABEL) == 1).select(LABEL, *features), [F.xxhash64(*features), *features], "__row"
-    )
-    counts = {r[LABEL]: r["count"] for r in encoded.groupBy(LABEL).count().collect()}
-    n_new = counts.get(0, 0) - counts.get(1, 0)
-    nbrs = (approximate_knn if approximate else exact_knn)(minority, "__row", features, k)
-    return smote(minority, "__row", features, n_new, k, seed, nbrs).select(
-        "synthetic", F.col("__row").alias("base_row"), LABEL, *[F.col(c).cast("double") for c in features]
+    """Synthetic defaulted loans that level the classes of the model rows (approximate neighbours by default).
+
+    Numbers are interpolated; the purpose is that of the closer of the two loans.
+    """
+    rows = model_rows(loans).select(LABEL, "purpose", *LOAN_FEATURE_COLUMNS).checkpoint()
+    purpose = F.when(F.col("gap") < 0.5, F.col("purpose")).otherwise(F.col("neighbour_purpose"))
+    return _synthetic_defaults(rows, k, seed, approximate).select(
+        "synthetic", F.col("__row").alias("base_row"), F.col("neighbour").alias("neighbour_row"), LABEL, purpose.alias("purpose"), *LOAN_FEATURE_COLUMNS
     )
 
 
@@ -259,11 +259,10 @@ def score_latest_loans(spark: SparkSession, loans: DataFrame, model_uri: str) ->
 # ----------------------------------------------------------------- cross-validation
 
 
-def _fold_auc(folded: DataFrame, fold: int, point: Point, vocab, seed: int) -> float | None:
+def _fold_auc(folded: DataFrame, fold: int, point: Point, encoder: CategoryEncoder, seed: int) -> float | None:
     train = balanced_weights(folded.filter(F.col("fold") != fold), LABEL)
     test = folded.filter(F.col("fold") == fold)
-    model = fit_forest(train, LOAN_FEATURE_COLUMNS, "purpose", LABEL, point[0], point[1], seed,
-                       weight="weight", categories=vocab, min_leaf_rows=point[2])
+    model = fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, point[0], point[1], seed, weight="weight", min_leaf_rows=point[2])
     row = curve_areas(score(model, test), LABEL, "probability_1").first()
     return row["roc_auc"] if row else None
 
@@ -276,20 +275,19 @@ def run_param_search(
 
     Ties go to fewer trees, then smaller depth, then larger leaves.
     """
-    rows = model_rows(loans)
-    vocab = vocabulary(rows, "purpose")
+    rows, encoder = _stored_rows(loans)
     folded = stratified_folds(rows, LABEL, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         jobs = [(point, fold) for point in grid for fold in range(k)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            aucs = list(pool.map(lambda j: _fold_auc(folded, j[1], j[0], vocab, seed), jobs))
+            aucs = list(pool.map(lambda j: _fold_auc(folded, j[1], j[0], encoder, seed), jobs))
         summary = []
         for i, point in enumerate(grid):
             of_point = aucs[i * k:(i + 1) * k]
             summary.append((*point, statistics.fmean(of_point), statistics.stdev(of_point) if k > 1 else None))
         best = min(summary, key=lambda r: (-r[3], r[0], r[1], -r[2]))
-        model = fit_forest(balanced_weights(folded, LABEL), LOAN_FEATURE_COLUMNS, "purpose", LABEL, best[0], best[1],
-                           seed, weight="weight", categories=vocab, min_leaf_rows=best[2])
+        model = fit_forest(balanced_weights(folded, LABEL), LOAN_FEATURE_COLUMNS, encoder, LABEL, best[0], best[1],
+                           seed, weight="weight", min_leaf_rows=best[2])
         save_model(model, model_uri)
     finally:
         folded.unpersist()
@@ -309,11 +307,10 @@ def run_stratified_cv_auc(
     k: int = 5, parallelism: int = 4,
 ) -> DataFrame:
     """Per stratified fold: test rows, positives and hold-out ROC AUC of a weighted forest."""
-    rows = model_rows(loans)
-    vocab = vocabulary(rows, "purpose")
+    rows, encoder = _stored_rows(loans)
     folded = stratified_folds(rows, LABEL, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(lambda f: _fold_auc(folded, f, (num_trees, max_depth, 1), vocab, seed), range(k)))
+        aucs = list(pool.map(lambda f: _fold_auc(folded, f, (num_trees, max_depth, 1), encoder, seed), range(k)))
     sizes = folded.groupBy("fold").agg(
         F.count(F.lit(1)).alias("test_rows"), F.count(F.when(F.col(LABEL) == 1, 1)).alias("positives")
     )

@@ -40,6 +40,15 @@ def test_weighted_forest_laws(spark, loans):
     assert rep[("roc_auc", "all")] > 0.65
 
 
+def test_the_loans_are_cleaned_once(spark, loans, monkeypatch):
+    """All later steps read the stored model rows, so none repeats the deduplication."""
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda x: read.add(1) or x, "long").asNondeterministic()
+    some = loans.filter("id % 40 = 0").checkpoint()
+    run_classify_weighted(spark, some.withColumn("id", count("id")), run_dir(spark, "test-once"), num_trees=2, max_depth=2)
+    assert read.value == some.count()
+
+
 def test_oversampled_forest_laws(spark, loans):
     rows = model_rows(loans)
     m0 = rows.filter(F.col(LABEL) == 0).count()

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from creditflow.operators.categories import CategoryEncoder
 from creditflow.operators.models import fit_forest, fit_linear, linear_terms, load_model, save_model, score
 from creditflow.operators.neighbours import approximate_knn, exact_knn, smote
 from creditflow.plans.model_data import LABEL, model_rows
@@ -29,7 +30,7 @@ def test_linear_fit_matches_numpy(spark, small_dir):
 
 def test_stored_forest_scores_like_the_fitted_one(spark, small_dir):
     rows = model_rows(read_table(spark, small_dir, "loan_records"))
-    model = fit_forest(rows, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees=10, max_depth=4)
+    model = fit_forest(rows, LOAN_FEATURE_COLUMNS, CategoryEncoder.fit_on(rows, "purpose", "purpose_vector"), LABEL, num_trees=10, max_depth=4)
     uri = save_model(model, run_dir(spark, "test-model"))
     before = score(model, rows).select("id", "ingested_at", "prediction", "probability_1")
     after = score(load_model(uri), rows).select("id", "ingested_at", "prediction", "probability_1")
@@ -40,6 +41,22 @@ def test_stored_forest_scores_like_the_fitted_one(spark, small_dir):
     assert score(model, unseen).count() == 5
 
 
+def test_thousands_of_categories_are_stored_with_the_model(spark):
+    """Only the category tells the classes apart, and it has 5,000 values."""
+    rows = spark.range(20_000).selectExpr("cast(id % 100 as double) as x", "concat('purpose ', id % 5000) as purpose", "cast(id % 5000 < 2500 as int) as label")
+    encoder = CategoryEncoder.fit_on(rows, "purpose", "vec")
+    model = fit_forest(rows, ["x"], encoder, "label", num_trees=5, max_depth=3)
+    loaded = load_model(save_model(model, run_dir(spark, "test-wide")))
+    encoded = loaded.stages[0].transform(rows.union(spark.sql("select 1D, null, 0 union all select 1D, 'new', 0")))
+    assert set(encoded.columns) == {"x", "purpose", "label", "vec"}
+    slots = [(r.purpose, r.vec.size, r.vec.indices.tolist()) for r in encoded.select("purpose", "vec").distinct().collect()]
+    known = sorted(p for p, _, i in slots if i)
+    assert all(size == 5000 and i == ([known.index(p)] if p in known[:20] else i) for p, size, i in slots) and len(known) == 5000
+    assert sorted(str(p) for p, _, i in slots if not i) == ["None", "new"]
+    before, after = (score(m, rows).select("purpose", "x", "probability_1") for m in (model, loaded))
+    assert before.exceptAll(after).isEmpty() and before.select("probability_1").distinct().count() > 1
+
+
 def _points(spark, n=300, seed=11):
     rnd = np.random.default_rng(seed)
     pts = rnd.normal(size=(n, 3)).round(3)
@@ -70,7 +87,7 @@ def test_approximate_knn_finds_most_neighbours(spark):
     counts = got.groupBy("pid").count()
     assert counts.count() == 1000 and counts.filter("count != 5").isEmpty()
     recall = got.join(exact, ["pid", "neighbour"]).count() / 5000
-    assert recall > 0.8
+    assert recall > 0.9
 
 
 def test_regression_profiles_the_rows_as_read(spark, small_dir):
@@ -115,5 +132,5 @@ def test_scoring_works_after_observed_metrics(spark, small_dir):
 
     assert run_metrics(spark, small_dir).count() == 1  # creates the session's observation state
     rows = model_rows(read_table(spark, small_dir, "loan_records"))
-    model = fit_forest(rows, LOAN_FEATURE_COLUMNS, "purpose", LABEL, num_trees=5, max_depth=3)
+    model = fit_forest(rows, LOAN_FEATURE_COLUMNS, CategoryEncoder.fit_on(rows, "purpose", "purpose_vector"), LABEL, num_trees=5, max_depth=3)
     assert score(model, rows).checkpoint(eager=True).count() == rows.count()
