@@ -1,10 +1,10 @@
 """Column profiles: summary statistics, quantiles, column listings and NULL shares.
 
 Moments, counts and sketches are one aggregate each, computed partially on
-every partition. Exact quantiles never gather a column into one task: the
-values are counted per distinct value, range-partitioned and summed into
-running totals across partitions, and only the few rows at the wanted
-ranks reach the driver.
+every partition. Exact quantiles never gather a column into one task: a sketch
+brackets them, the values inside the brackets are counted per distinct value,
+range-partitioned and summed into running totals across partitions, and only
+the few rows at the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+#: Steps between the quantiles of the sketch that brackets exact ones.
+GRID = 256
+
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -117,32 +120,71 @@ def global_running_sum(
     return out.drop("__pid", *[f"{o}__part" for o in names])
 
 
+def _brackets(df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]) -> dict[str, tuple[int, list[int], list[list[float]]]]:
+    """Per column its number of values, the wanted ranks, and disjoint ascending intervals that should hold the values there, from a sketch."""
+    grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+    row = df.agg(*[f for c in columns for f in (F.count(_usable(df, c)), F.percentile_approx(_usable(df, c), grid, 20 * GRID))]).first()
+    out = {}
+    for i, c in enumerate(columns):
+        n, points = row[2 * i], [-math.inf, *(row[2 * i + 1] or []), math.inf]
+        wanted = sorted(set(ranks(n))) if n else []
+        intervals: list[list[float]] = []
+        for r in wanted:
+            at = int((r + 0.5) / n * GRID) + 1  # the last point below
+            low, high = points[max(at - 1, 0)], points[min(at + 2, len(points) - 1)]
+            if intervals and low <= intervals[-1][1]:
+                intervals[-1][1] = high
+            else:
+                intervals.append([low, high])
+        out[c] = (n, wanted, intervals)
+    return out
+
+
 def values_at_ranks(
     df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
 ) -> dict[str, tuple[int, dict[int, float]]]:
     """Per column the number ``n`` of its usable values, and those at the 0-based positions ``ranks(n)``.
 
-    Only the wanted values reach the driver; every column has an entry.
+    A sketch brackets each wanted value. The values inside the brackets are
+    counted one by one and sorted, those between them only counted together,
+    so a small part of the values is shuffled. Should a value lie outside its
+    bracket, its column is counted again as a whole. Only the wanted values
+    reach the driver; every column has an entry.
     """
+    plan = _brackets(df, columns, ranks)
+    found = _values_in_brackets(df, plan)
+    missed = {c: (plan[c][0], plan[c][1], [[-math.inf, math.inf]]) for c, values in found.items() if None in values.values()}
+    if missed:
+        found |= _values_in_brackets(df, missed)
+    return {c: (plan[c][0], found.get(c, {})) for c in columns}
+
+
+def _values_in_brackets(df: DataFrame, plan: dict[str, tuple[int, list[int], list[list[float]]]]) -> dict[str, dict[int, float | None]]:
+    """Per column the values at its wanted ranks; None for one outside the intervals."""
+    columns = [c for c in sorted(plan, key=lambda s: s.encode("utf-8")) if plan[c][1]]
+    if not columns:
+        return {}
+    entries = []
+    for c in columns:
+        v = _usable(df, c)
+        passed = [(v >= low).cast("int") + (v > high).cast("int") for low, high in plan[c][2]]
+        part = sum(passed[1:], passed[0])  # odd inside an interval
+        entries.append(F.struct(F.lit(c).alias("column_name"), part.alias("part"), F.when(part % 2 == 1, v).alias("value")))
     counted = (
-        unpivot_values(df, columns)
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter("part is not null")
+        .groupBy("column_name", "part", "value").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    cum = global_running_sum(counted, ["column_name", "value"], "cnt", "cum_end")
-    sizes = {r["column_name"]: r["n"] for r in cum.groupBy("column_name").agg(F.sum("cnt").alias("n")).collect()}
+    cum = global_running_sum(counted, ["column_name", "part", "value"], "cnt", "cum_end")
     wanted, running = {}, 0
-    for c in sorted(sizes, key=lambda s: s.encode("utf-8")):
-        wanted |= {running + r: (c, r) for r in ranks(sizes[c])}
-        running += sizes[c]
-    found: dict[str, tuple[int, dict[int, float]]] = {c: (sizes.get(c, 0), {}) for c in columns}
-    if wanted:
-        targets = F.array(*[F.lit(g).cast("bigint") for g in sorted(wanted)])
-        start = F.col("cum_end") - F.col("cnt")
-        cond = F.exists(targets, lambda g: (start <= g) & (g < F.col("cum_end")))
-        hits = cum.filter(cond).select("value", "cnt", "cum_end").collect()
-        for g, (c, r) in wanted.items():
-            found[c][1][r] = next(h["value"] for h in hits if h["cum_end"] - h["cnt"] <= g < h["cum_end"])
+    for c in columns:
+        wanted |= {running + r: (c, r) for r in plan[c][1]}
+        running += plan[c][0]
+    targets = F.array(*[F.lit(g).cast("bigint") for g in sorted(wanted)])
+    start = F.col("cum_end") - F.col("cnt")
+    hits = cum.filter(F.exists(targets, lambda g: (start <= g) & (g < F.col("cum_end")))).select("value", "cnt", "cum_end").collect()
+    found: dict[str, dict[int, float | None]] = {c: {} for c in columns}
+    for g, (c, r) in wanted.items():
+        found[c][r] = next(h["value"] for h in hits if h["cum_end"] - h["cnt"] <= g < h["cum_end"])
     return found
 
 

@@ -115,6 +115,12 @@ def stratified_folds(
     return ranked.withColumn(name, F.pmod(F.col("__rank"), F.lit(k)).cast("int")).drop("__rank")
 
 
+def random_folds(df: DataFrame, k: int, seed: int, key: Sequence[str], name: str = "fold") -> DataFrame:
+    """Add ``fold`` in ``0..k-1``, with sizes that differ by one at most; only ``key`` decides, not the other columns."""
+    ranked = global_position(df, _order(df, seed, "fold", key), "__pos")
+    return ranked.withColumn(name, F.pmod(F.col("__pos"), F.lit(k)).cast("int")).drop("__pos")
+
+
 def resample(
     df: DataFrame,
     n: int,

@@ -15,6 +15,7 @@ from creditflow.operators.encode import (
     normalized_purpose,
     one_hot,
     one_hot_sparse,
+    out_of_fold_rates,
     scale_features,
     target_encode,
 )
@@ -22,6 +23,7 @@ from creditflow.operators.latest import latest_loan_state
 from creditflow.operators.sampling import (
     DEFAULT_SEED,
     oversample_minority,
+    random_folds,
     shuffle_positions,
     stratified_folds,
     stratified_split,
@@ -113,6 +115,20 @@ def target_encode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target_encode(train, cleaned, "purpose", LABEL, 20.0)
 
 
+def encoded_purposes(loans: DataFrame, seed: int = DEFAULT_SEED, k: int = 5) -> DataFrame:
+    """The latest state of each loan with its purpose as a default rate that its own outcome has no part in."""
+    latest = latest_loan_state(loans).select("id", normalized_purpose("purpose").alias("purpose"), LABEL).checkpoint()
+    labelled = F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))
+    folded = random_folds(latest.filter(labelled), k, seed, ["id"])
+    rest = latest.filter(~labelled).withColumn("fold", F.lit(None).cast("int"))
+    return out_of_fold_rates(folded.unionByName(rest), "purpose", LABEL, "fold")
+
+
+def purpose_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan with its fold and its purpose encoded from the other folds."""
+    return encoded_purposes(read_table(spark, tables_dir, "loan_records")).select("id", "purpose", LABEL, "fold", "encoded")
+
+
 def collapse_rare_table(spark: SparkSession, tables_dir: str, min_count: int = 30) -> DataFrame:
     """Normalised purposes with their counts, rare ones folded to 'other'."""
     cleaned = clean_basic(read_table(spark, tables_dir, "loan_records")).select(

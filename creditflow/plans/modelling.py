@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.operators.categories import CategoryEncoder
+from creditflow.operators.clean import drop_incomplete
+from creditflow.operators.encode import column_stats
 from creditflow.operators.latest import latest_loan_state
 from creditflow.operators.metrics import classification_report, curve_areas, mean_squared_error
 from creditflow.operators.models import (
     balanced_weights,
     fit_forest,
     fit_linear,
+    fit_logistic,
     forest_pipeline,
     linear_terms,
     load_model,
@@ -32,7 +35,7 @@ from creditflow.operators.models import (
     score,
     without_summary,
 )
-from creditflow.operators.neighbours import approximate_knn, exact_knn, smote
+from creditflow.operators.neighbours import approximate_knn, exact_knn, most_frequent_near, smote
 from creditflow.operators.profile import column_info, describe
 from creditflow.operators.ranking import global_position
 from creditflow.operators.sampling import (
@@ -122,22 +125,38 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run_classify_weighted(
-    spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200,
-    max_depth: int = 10,
+def _fit_and_report(
+    spark: SparkSession, loans: DataFrame, model_uri: str, seed: int, fit: Callable[[DataFrame, CategoryEncoder], PipelineModel]
 ) -> DataFrame:
-    """Stratified 60/40 split, balanced class weights, forest, report with ROC AUC, stored model."""
+    """Split the model rows 60/40 by class, ``fit`` the weighted training rows, store the model, report the test rows."""
     rows, encoder = _stored_rows(loans)
     split = stratified_split(rows, LABEL, 0.4, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = balanced_weights(split.filter(F.col("split") == "train"), LABEL)
-        test = split.filter(F.col("split") == "test")
-        model = fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed, weight="weight")
+        model = fit(train, encoder)
         save_model(model, model_uri)
-        report = _materialize(report_rows(spark, score(model, test), auc=True))
+        return _materialize(report_rows(spark, score(model, split.filter(F.col("split") == "test")), auc=True))
     finally:
         split.unpersist()
-    return report
+
+
+def run_classify_weighted(
+    spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, num_trees: int = 200,
+    max_depth: int = 10,
+) -> DataFrame:
+    """Stratified 60/40 split, balanced class weights, forest, report with ROC AUC, stored model."""
+    fit = lambda train, encoder: fit_forest(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, num_trees, max_depth, seed, weight="weight")
+    return _fit_and_report(spark, loans, model_uri, seed, fit)
+
+
+def run_classify_logistic(spark: SparkSession, loans: DataFrame, model_uri: str, seed: int = DEFAULT_SEED, penalty: float = 0.001) -> DataFrame:
+    """The rows, split and weights of :func:`run_classify_weighted`, and a logistic regression on standardised features.
+
+    It is the baseline that the forest has to beat. Means and deviations come
+    from the training rows alone and are stored with the model.
+    """
+    fit = lambda train, encoder: fit_logistic(train, LOAN_FEATURE_COLUMNS, encoder, LABEL, "weight", penalty)
+    return _fit_and_report(spark, loans, model_uri, seed, fit)
 
 
 def permuted_auc(model: PipelineModel, test: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> dict[str | None, float | None]:
@@ -243,14 +262,37 @@ def smote_rows(
     )
 
 
+def mixed_synthetic_defaults(loans: DataFrame, seed: int = DEFAULT_SEED, k: int = 5) -> DataFrame:
+    """Synthetic defaulted loans that level the classes of the latest loan states, with real categories.
+
+    Neighbours are near in the numbers, each in units of its deviation, and
+    count 1 apart for each category that differs. A new loan lies between a
+    defaulted loan and one of its ``k`` nearest, and has the categories that
+    are most frequent among these. There are no new loans if defaults aren't
+    the minority, or if there are fewer than two.
+    """
+    categories = ["purpose", "credit_policy"]
+    numbers = [c for c in LOAN_FEATURE_COLUMNS if c not in categories]
+    usable = latest_loan_state(loans).filter(F.col(LABEL).isin(0, 1) & (F.col("purpose") != "null"))
+    rows = drop_incomplete(usable, LOAN_FEATURE_COLUMNS).select("id", LABEL, *categories, *numbers).checkpoint()
+    counts = {r[LABEL]: r["count"] for r in rows.groupBy(LABEL).count().collect()}
+    n_new = max(counts.get(0, 0) - counts.get(1, 0), 0) if counts.get(1, 0) > 1 else 0
+    defaults = rows.filter(F.col(LABEL) == 1).drop(LABEL)
+    spread = {c: std for c, (_, std) in column_stats(defaults, numbers).items() if std}
+    scaled = defaults.select("id", *categories, *[(F.col(c) / F.lit(std)).alias(c) for c, std in spread.items()])
+    near = exact_knn(scaled, "id", list(spread), k, categories=dict.fromkeys(categories, 1.0)).checkpoint()
+    new = smote(defaults.drop(*categories), "id", numbers, n_new, k, seed, near)
+    return new.join(most_frequent_near(defaults, "id", categories, near), "id").select(
+        F.col("id").alias("base_id"), F.col("neighbour").alias("neighbour_id"), *categories, *[F.col(c).cast("double") for c in numbers]
+    )
+
+
 def score_latest_loans(spark: SparkSession, loans: DataFrame, model_uri: str) -> DataFrame:
     """Score the latest state of every loan with a stored classifier.
 
     Rows with a NULL or NaN numeric feature are not scored; purposes unseen
     in training give all-zero indicators.
     """
-    from creditflow.operators.clean import drop_incomplete
-
     latest = drop_incomplete(latest_loan_state(loans), LOAN_FEATURE_COLUMNS)
     scored = score(load_model(model_uri), latest)
     return scored.select("id", "prediction", F.col("probability_1").alias("probability"))
@@ -388,6 +430,11 @@ def classify_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_classify_weighted(spark, _loans(spark, tables_dir), run_dir(spark, "classify_weighted"))
 
 
+def classify_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-weighted logistic regression over the loan records; hold-out report."""
+    return run_classify_logistic(spark, _loans(spark, tables_dir), run_dir(spark, "classify_logistic"))
+
+
 def batch_score_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and store the weighted classifier, load it, score every loan's latest state and store the scores."""
     uri = run_dir(spark, "classify_weighted")
@@ -425,6 +472,11 @@ def smote_lsh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smote_rows(spark, _loans(spark, tables_dir), approximate=True)
 
 
+def smote_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic defaulted loans with categories chosen among the neighbours."""
+    return mixed_synthetic_defaults(_loans(spark, tables_dir))
+
+
 def regress_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The regression job over the rate observations; returns its report rows."""
     out = run_regress_target(spark, read_table(spark, tables_dir, "rate_observations"), run_dir(spark, "regress_target"))
@@ -437,6 +489,6 @@ def linreg_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_loans_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """Read a loan CSV delivery letting Spark infer the column types."""
-    return scan_csv_infer(spark, uri, multi_line=True)  # descriptions hold line breaks
+    """Read a loan CSV delivery and find its column types; purposes such as ``'null'`` stay as they are."""
+    return scan_csv_infer(spark, uri, missing_values=(), multi_line=True)  # descriptions hold line breaks
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditflow.operators.clean import drop_incomplete
+from creditflow.operators.latest import latest_loan_state
 from creditflow.operators.models import load_model
 from creditflow.operators.sampling import stratified_quotas
 from creditflow.plans.model_data import LABEL, model_rows
 from creditflow.plans.modelling import (
     LARGE_GRID, draw_points, run_classify_oversampled, run_classify_smote, run_classify_weighted, run_feature_importance,
-    run_param_search, run_stratified_cv_auc,
+    mixed_synthetic_defaults, run_classify_logistic, run_param_search, run_stratified_cv_auc, score_latest_loans,
 )
+from creditflow.plans.schemas import LOAN_FEATURE_COLUMNS
 from creditflow.sources.tables import read_table, run_dir
 
 
@@ -40,6 +44,38 @@ def test_weighted_forest_laws(spark, loans):
     assert rep[("roc_auc", "all")] > 0.65
 
 
+def test_logistic_baseline_laws(spark, loans):
+    uri = run_dir(spark, "test-logistic")
+    rep = _report(run_classify_logistic(spark, loans, uri))
+    quotas = stratified_quotas({r[LABEL]: r["count"] for r in model_rows(loans).groupBy(LABEL).count().collect()}, 0.4)
+    assert rep[("support", "0")] == quotas[0] and rep[("support", "1")] == quotas[1] and rep[("roc_auc", "all")] > 0.65
+    scored = score_latest_loans(spark, loans, uri)
+    assert scored.filter("(probability > 0.5) != (prediction = 1)").isEmpty() and not scored.isEmpty()
+
+
+def test_mixed_synthetic_loans(spark, small_dir):
+    """Each lies between a defaulted loan and one of its nearest, by brute force."""
+    loans = read_table(spark, small_dir, "loan_records")
+    new = mixed_synthetic_defaults(loans).toPandas()
+    usable = latest_loan_state(loans).filter("not_fully_paid in (0, 1) and purpose != 'null'")
+    rows = drop_incomplete(usable, LOAN_FEATURE_COLUMNS).toPandas()
+    defaults = rows[rows.not_fully_paid == 1].set_index("id")
+    assert len(new) == len(rows) - 2 * len(defaults)
+    numbers = [c for c in LOAN_FEATURE_COLUMNS if c != "credit_policy"]
+    x = defaults[numbers].to_numpy(float)
+    unit = x / x.std(axis=0, ddof=1)
+    for r in new.head(200).itertuples():
+        base, other = defaults.loc[r.base_id], defaults.loc[r.neighbour_id]
+        at = defaults.index.get_loc(r.base_id)
+        d = ((unit - unit[at]) ** 2).sum(axis=1) + sum((defaults[c] != base[c]).to_numpy() for c in ("purpose", "credit_policy"))
+        d[at] = np.inf
+        near = defaults.iloc[np.lexsort((defaults.index, d.round(9)))[:5]]
+        assert r.neighbour_id in near.index
+        assert r.purpose == near.purpose.mode().min() and r.credit_policy == near.credit_policy.mode().min()
+        gaps = [(getattr(r, c) - base[c]) / (other[c] - base[c]) for c in numbers if abs(other[c] - base[c]) > 1e-9]
+        assert np.ptp(gaps) < 1e-6 and 0 <= gaps[0] < 1
+
+
 def test_the_loans_are_cleaned_once(spark, loans, monkeypatch):
     """All later steps read the stored model rows, so none repeats the deduplication."""
     read = spark.sparkContext.accumulator(0)

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from creditflow.operators.encode import indicator_names, one_hot, one_hot_sparse
+import math
+
+from pyspark.sql import functions as F
+
+from creditflow.operators.encode import indicator_names, one_hot, one_hot_sparse, out_of_fold_rates
 from creditflow.operators.metrics import curve_areas
+from creditflow.plans.model_data import encoded_purposes
+from creditflow.sources.tables import read_table
 
 
 def test_one_hot_keeps_values_apart_that_differ_by_case(spark):
@@ -32,3 +38,29 @@ def test_sparse_vectors_of_no_rows_and_of_many_values(spark):
     assert k == 3000
     for r in rows.collect():
         assert r.vec.size == 3000 and list(r.vec.indices) == ([] if r.purpose is None else [int(r.purpose)])
+
+
+def test_a_row_learns_nothing_from_its_own_label(spark):
+    """Against brute force, with categories that are NULL, seen once or only in rows without a fold."""
+    rows = [(i, [None, "", "a", "b"][i % 4], i % 3 % 2, i % 5) for i in range(60)] + [(60, "once", 1, 0), (61, "a", 1, None), (62, "new", None, None)]
+    schema = "id long, purpose string, y int, fold int"
+    got = {r.id: r.encoded for r in out_of_fold_rates(spark.createDataFrame(rows, schema), "purpose", "y", "fold", 3.0).collect()}
+    for i, p, _, f in rows:
+        others = [(q, y) for _, q, y, g in rows if g is not None and g != f]
+        mean = sum(y for _, y in others) / len(others)
+        same = [y for q, y in others if q == p]
+        assert math.isclose(got[i], (sum(same) + 3 * mean) / (len(same) + 3))
+    alone = spark.createDataFrame([(1, "a", 1, 0), (2, "a", None, None)], schema)
+    assert {r.id: r.encoded for r in out_of_fold_rates(alone, "purpose", "y", "fold").collect()} == {1: None, 2: 1.0}
+
+
+def test_encoded_purposes_ignore_the_loans_own_outcome(spark, small_dir):
+    loans = read_table(spark, small_dir, "loan_records")
+    before = encoded_purposes(loans).checkpoint()
+    sizes = [r["count"] for r in before.filter("fold is not null").groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+    loan = before.filter("not_fully_paid = 1 and purpose = 'credit_card'").first()
+    switched = loans.withColumn("not_fully_paid", F.when(F.col("id") == loan.id, 0).otherwise(F.col("not_fully_paid")))
+    after = {r.id: r for r in encoded_purposes(switched.repartition(7)).collect()}
+    assert after[loan.id].encoded == loan.encoded and after[loan.id].fold == loan.fold
+    assert any(after[r.id].encoded != r.encoded for r in before.collect())

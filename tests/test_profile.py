@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from creditflow.operators import profile
 from creditflow.operators.profile import approx_quantiles, exact_quantiles, global_running_sum
 from creditflow.operators.ranking import global_position
 from creditflow.sources.tables import read_table
@@ -23,6 +24,24 @@ def test_exact_quantiles_match_linear_interpolation(spark, small_dir):
             assert math.isclose(got[(c, q)], float(np.quantile(v, q)), rel_tol=1e-12), (c, q)
 
 
+def test_only_values_near_the_quantiles_are_sorted(spark, monkeypatch):
+    """Also with heavy ties, and when a bracket misses its value."""
+    rows = spark.range(100_000).selectExpr("cast(hash(id) as double) as x", "cast(id % 3 as double) as tied", "if(id < 3, id, null) as few")
+    sorted_rows = []
+    running = profile.global_running_sum
+    monkeypatch.setattr(profile, "global_running_sum", lambda df, *a: sorted_rows.append(df.count()) or running(df, *a))
+    want = {c: rows.toPandas()[c].dropna().quantile([0.25, 0.5, 0.75]).tolist() for c in rows.columns}
+
+    def got() -> dict:
+        found = exact_quantiles(rows, rows.columns, [0.25, 0.5, 0.75]).orderBy("column_name", "prob").collect()
+        return {c: [r.value for r in found if r.column_name == c] for c in rows.columns}
+
+    assert got() == want and sorted_rows[0] < 5_000
+    brackets = profile._brackets
+    monkeypatch.setattr(profile, "_brackets", lambda *a: {c: (n, r, [[1e12, 2e12]]) for c, (n, r, _) in brackets(*a).items()})
+    assert got() == want
+
+
 def test_approx_quantiles_within_rank_error(spark, small_dir):
     loans = read_table(spark, small_dir, "loan_records")
     row = {r.column_name: r for r in approx_quantiles(loans, ["dti", "fico"]).collect()}
