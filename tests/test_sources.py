@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow.plans.sinks import fold_late_loans, write_loans_partitioned
@@ -140,6 +142,26 @@ def test_a_large_file_is_read_by_several_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("size", [40, 300, 100_000])
+def test_a_file_with_line_breaks_in_fields_is_read_by_several_tasks(spark, size):
+    """Made-up cells, some longer than several blocks of the file; the result is that of a single reader."""
+    random = np.random.default_rng(4)
+    pieces = ["a", "\n", '"', ",", "\r\n", "é", " ", "x" * 30, "\n\n"]
+    rows = [(i, "".join(random.choice(pieces, random.integers(0, 12))) if i % 3 else None, i / 4) for i in range(400)]
+    rows[200] = (200, "long\n" * 200, 1.0)
+    df = spark.createDataFrame(rows, "id long, s string, x double")
+    uri = run_dir(spark, "test-csv-records")
+    write_csv(df.repartition(2), uri)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        back = scan_csv_schema(spark, uri, df.schema, multi_line=True)
+        assert sorted(map(tuple, back.collect())) == rows
+        assert size > 1000 or back.filter("id is not null").rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_loan_csv_keeps_descriptions_with_line_breaks(spark, tmp_path):
     from creditflow.plans.modelling import read_loans_csv
 
