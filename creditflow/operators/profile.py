@@ -33,15 +33,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind in _NUMERIC]
 
 
-def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long form ``(column_name, value double)`` of the usable values of ``columns``."""
-    typed = df.select(*[_usable(df, c).alias(c) for c in columns])
-    return (
-        typed.unpivot([], list(columns), "column_name", "value")
-        .filter(F.col("value").isNotNull())
-    )
-
-
 def global_running_sum(
     df: DataFrame,
     order_by: Sequence[str],

@@ -14,7 +14,9 @@ from creditflow.operators.latest import (
     upsert_state,
     validate_feed,
 )
+from creditflow.sources.csv import scan_csv_text
 from creditflow.sources.files import write_parquet
+from creditflow.sources.inference import infer_types, typed_cells
 from creditflow.sources.tables import read_table, run_dir
 
 ACCEPTED_COLUMNS = (
@@ -40,6 +42,14 @@ def loan_feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out["accepted_uri"])
 
 
+def run_feed_inference(spark: SparkSession, input_uri: str, output_uri: str) -> DataFrame:
+    """Read a delivery without a declared schema, store it typed, and return how each column was read."""
+    cells = scan_csv_text(spark, input_uri, multi_line=True)
+    found = infer_types(cells).checkpoint()
+    write_parquet(typed_cells(cells, {r["column_name"]: r["data_type"] for r in found.collect()}), output_uri)
+    return found
+
+
 def latest_loan_state_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most recently ingested record per loan id."""
     return latest_loan_state(read_table(spark, tables_dir, "loan_records"))
@@ -82,7 +92,7 @@ def union_loan_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- result SQL (DuckDB)
 
-_FEED_TYPED_SQL = """
+FEED_TYPED_SQL = """
 WITH f AS (
   SELECT id, purpose, updated_at, source_file,
     CASE WHEN trim(int_rate) = '' THEN NULL ELSE trim(int_rate) END AS int_rate,
@@ -125,7 +135,7 @@ typed AS (
   FROM f)
 """
 
-LOAN_FEED_VALIDATE_SQL = _FEED_TYPED_SQL + """
+LOAN_FEED_VALIDATE_SQL = FEED_TYPED_SQL + """
 SELECT id, purpose, int_rate, installment, log_annual_inc, dti, fico, revol_util, not_fully_paid, issue_date,
        updated_at, source_file
 FROM typed WHERE NOT rejected
@@ -147,7 +157,7 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
-LOAN_FEED_UPSERT_SQL = _FEED_TYPED_SQL + """,
+LOAN_FEED_UPSERT_SQL = FEED_TYPED_SQL + """,
 t AS (""" + LATEST_LOAN_STATE_SQL + """),
 u AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn FROM typed) AS x
@@ -177,7 +187,7 @@ FROM (
   FROM t FULL OUTER JOIN u ON t.id = u.id) AS j
 """
 
-UNION_LOAN_SOURCES_SQL = _FEED_TYPED_SQL + """
+UNION_LOAN_SOURCES_SQL = FEED_TYPED_SQL + """
 SELECT id, purpose, int_rate, installment, log_annual_inc, dti, fico, revol_util, not_fully_paid, issue_date,
        'records' AS source, ingested_at AS arrived_at
 FROM loan_records

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.operators.isotonic import isotonic_rates
 from creditflow.operators import metrics
 from creditflow.sources.tables import read_table
 
@@ -67,6 +68,11 @@ def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model version's distinct scores as default probabilities that rise with the score and match the outcomes."""
+    return isotonic_rates(read_table(spark, tables_dir, "loan_scores"), "label", "score", "model_version")
+
+
 # ----------------------------------------------------------------- result SQL (DuckDB)
 
 CONFUSION_MATRIX_SQL = """
@@ -169,3 +175,16 @@ SELECT s.model_version, s.month, count(s.score) AS num_scores, avg(s.score) AS m
        CASE WHEN any_value(p) > 0 AND any_value(n) > 0 THEN (any_value(places) - any_value(p) * (any_value(p) + 1) / 2) / any_value(p) / any_value(n) END AS roc_auc
 FROM s LEFT JOIN a ON a.model_version = s.model_version AND a.month = s.month GROUP BY ALL
 """
+
+#: The greatest lower mean: of all runs of scores that start at or below a score, each at its least favourable end.
+CALIBRATE_SCORES_SQL = """
+WITH c AS (SELECT model_version, score + 0.0 AS score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS d,
+                  row_number() OVER (PARTITION BY model_version ORDER BY score + 0.0) AS i
+           FROM loan_scores WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score) GROUP BY model_version, score + 0.0),
+s AS (SELECT *, sum(n) OVER w AS cn, sum(d) OVER w AS cd FROM c WINDOW w AS (PARTITION BY model_version ORDER BY i)),
+m AS (SELECT a.model_version, a.i AS a, b.i AS b, (b.cd - a.cd + a.d) / (b.cn - a.cn + a.n) AS mean
+      FROM s AS a JOIN s AS b ON a.model_version = b.model_version AND a.i <= b.i),
+low AS (SELECT s.model_version, s.i, m.a, min(m.mean) AS mean FROM s JOIN m ON m.model_version = s.model_version AND m.a <= s.i AND m.b >= s.i GROUP BY ALL)
+SELECT s.model_version, s.score, s.n AS num_scores, s.d AS num_defaults, max(low.mean) AS calibrated
+FROM s JOIN low ON low.model_version = s.model_version AND low.i = s.i GROUP BY ALL
+"""

@@ -222,9 +222,9 @@ def run_monthly_default_rate_stream(
             "late_rows",
         )
         result.write.mode("overwrite").parquet(f"{output_dir}/months")
-        if nb is not None or na is not None:
-            w_all = max(v for v in (nb, na) if v is not None)
-            closed = result.filter(F.unix_date(F.add_months("month", 1)) + F.lit(30) <= F.lit(w_all))
+        if nb is not None:
+            # Issue dates of the latest arrival time don't count yet for rows still to come with that time.
+            closed = result.filter(F.unix_date(F.add_months("month", 1)) + F.lit(30) <= F.lit(nb))
             closed.write.mode("overwrite").parquet(f"{output_dir}/closed")
 
     writer = loans.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
