@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,9 +138,8 @@ def values_at_ranks(
 ) -> dict[str, tuple[int, dict[int, float]]]:
     """Per column the number ``n`` of its usable values, and those at the 0-based positions ``ranks(n)``.
 
-    A sketch brackets each wanted value. The values inside the brackets are
-    counted one by one and sorted, those between them only counted together,
-    so a small part of the values is shuffled. Should a value lie outside its
+    A sketch brackets each wanted value. The values below each bracket are only
+    counted, and those inside are sorted, so a small part of the values is shuffled. Should a value lie outside its
     bracket, its column is counted again as a whole. Only the wanted values
     reach the driver; every column has an entry.
     """
@@ -155,25 +156,25 @@ def _values_in_brackets(df: DataFrame, plan: dict[str, tuple[int, list[int], lis
     columns = [c for c in sorted(plan, key=lambda s: s.encode("utf-8")) if plan[c][1]]
     if not columns:
         return {}
-    entries = []
+    intervals = [(c, low, high) for c in columns for low, high in plan[c][2]]
+    counts = df.agg(*[F.count_if(x) for c, low, high in intervals for v in [_usable(df, c)] for x in (v < low, v <= high)]).first()
+    wanted, found, sorted_before = {}, {c: dict.fromkeys(plan[c][1]) for c in columns}, 0
+    for i, (c, _, _) in enumerate(intervals):
+        below, up_to = counts[2 * i], counts[2 * i + 1]
+        wanted |= {sorted_before + r - below: (c, r) for r in plan[c][1] if below <= r < up_to}
+        sorted_before += up_to - below
+    if not wanted:
+        return found
+    near = []
     for c in columns:
         v = _usable(df, c)
-        passed = [(v >= low).cast("int") + (v > high).cast("int") for low, high in plan[c][2]]
-        part = sum(passed[1:], passed[0])  # odd inside an interval
-        entries.append(F.struct(F.lit(c).alias("column_name"), part.alias("part"), F.when(part % 2 == 1, v).alias("value")))
-    counted = (
-        df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter("part is not null")
-        .groupBy("column_name", "part", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    cum = global_running_sum(counted, ["column_name", "part", "value"], "cnt", "cum_end")
-    wanted, running = {}, 0
-    for c in columns:
-        wanted |= {running + r: (c, r) for r in plan[c][1]}
-        running += plan[c][0]
+        near.append(F.when(reduce(or_, [v.between(low, high) for low, high in plan[c][2]]), v).alias(c))
+    inside = df.select(*near).unpivot([], columns, "column_name", "value").filter("value is not null")
+    counted = inside.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    cum = global_running_sum(counted, ["column_name", "value"], "cnt", "cum_end")
     targets = F.array(*[F.lit(g).cast("bigint") for g in sorted(wanted)])
     start = F.col("cum_end") - F.col("cnt")
     hits = cum.filter(F.exists(targets, lambda g: (start <= g) & (g < F.col("cum_end")))).select("value", "cnt", "cum_end").collect()
-    found: dict[str, dict[int, float | None]] = {c: {} for c in columns}
     for g, (c, r) in wanted.items():
         found[c][r] = next(h["value"] for h in hits if h["cum_end"] - h["cnt"] <= g < h["cum_end"])
     return found

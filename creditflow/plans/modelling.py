@@ -490,5 +490,5 @@ def linreg_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_loans_csv(spark: SparkSession, uri: str) -> DataFrame:
     """Read a loan CSV delivery and find its column types; purposes such as ``'null'`` stay as they are."""
-    return scan_csv_infer(spark, uri, missing_values=(), multi_line=True)  # descriptions hold line breaks
+    return scan_csv_infer(spark, uri, missing_values=("NaN",), multi_line=True)  # descriptions hold line breaks
 

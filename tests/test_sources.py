@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditflow.plans.sinks import fold_late_loans, write_loans_partitioned
+from creditflow.plans import sinks
+from creditflow.plans.sinks import write_loans_partitioned
 from creditflow.operators.clean import clean_basic
 from creditflow.sources import (
     read_jdbc,
@@ -98,24 +99,24 @@ def test_partitioned_write_file_counts(spark, small_dir):
     assert spark.read.parquet(uri).count() == cleaned.count()
 
 
-def test_late_fold_rewrites_only_touched_months(spark, small_dir):
+def test_late_fold_rewrites_only_touched_months(spark, small_dir, monkeypatch):
     cleaned = clean_basic(read_table(spark, small_dir, "loan_records"))
     uri = run_dir(spark, "test-late")
     cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     arrived = cleaned.filter(F.col("ingested_at").isNotNull())
-    late_months = {
-        (r.y, r.m) for r in arrived.filter(F.col("ingested_at") >= F.lit(cutoff))
+    late = {
+        f"issue_year={r.y}/issue_month={r.m}" for r in arrived.filter(F.col("ingested_at") >= F.lit(cutoff))
         .select(F.year("issue_date").alias("y"), F.month("issue_date").alias("m")).distinct().collect()
     }
-    fold_late_loans(cleaned, uri, cutoff)
-    root = _local(uri)
-    stamps = {}
-    for f in glob.glob(os.path.join(root, "issue_year=*", "issue_month=*", "*.parquet")):
-        stamps[f] = os.path.getmtime(f)
+    folder_of = lambda file: "/".join(file.split("/")[-3:-1])
+    files = lambda: {f: os.path.getmtime(f) for f in glob.glob(os.path.join(_local(uri), "issue_year=*", "issue_month=*", "*.parquet"))}
+    written, write = [], sinks.write_partitioned
+    monkeypatch.setattr(sinks, "write_partitioned", lambda *a, **b: (write(*a, **b), written.append(files())))
+    sinks.fold_late_loans(cleaned, uri, cutoff)
+    before, after = written
     assert spark.read.parquet(uri).count() == arrived.count()
-    assert late_months  # the data promises late arrivals
-    untouched = [f for f in stamps if "issue_year=2018" in f]
-    assert untouched
+    same = {folder_of(f) for f in before if after.get(f) == before[f]}
+    assert same == {folder_of(f) for f in before} - late and same and late
 
 
 def test_jdbc_overwrite_skips_empty_and_append_adds(spark):
