@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditflow.llm import (
@@ -92,8 +93,6 @@ def test_a_bad_host_is_rejected_with_its_good_documents(spark):
 
 def test_shards_are_balanced_and_gapless(spark):
     rows = [(i, int(s)) for i, s in enumerate(RANDOM.integers(1, 100, 3000))]
-    from pyspark.sql import functions as F
-
     out = shards.balanced_shards(spark.createDataFrame(rows, "id long, size long"), "size", [F.col("id")], 7).collect()
     sums, total = Counter(), sum(s for _, s in rows)
     for r in out:
@@ -141,16 +140,60 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in components.connected_components(edges).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
-def test_suffix_tree_base_scores_and_contexts(spark, docs, texts):
-    tree, counts = suffix_tree.fit(docs)
+def suffix_tree_scores(tokens: dict, depth: int, least: int, prior: float) -> dict:
+    """Per text its log10 probabilities without and with contexts, from plain dictionaries of word sequences."""
+    n = Counter(tuple(x[i - k : i]) for x in tokens.values() for k in range(1, depth + 2) for i in range(k, len(x) + 1))
+    n = {run: c for run, c in n.items() if len(run) == 1 or c >= least}
+    words = [c for run, c in n.items() if len(run) == 1]
+    total = sum(words) + 0.5 * (len(words) + 1)
+    after, rests = {}, {}
+    for run in n:
+        if len(run) > 1:
+            after.setdefault(run[:-1], []).append(run[-1])
+
+    def chance(context: tuple, word: str | None) -> float:
+        if not context:
+            return (n.get((word,), 0) + 0.5) / total
+        below = chance(context[1:], word)
+        if context not in rests:
+            return below
+        return n.get((*context, word), 0) / (n[context] + prior) + rests[context] * below
+
+    for context in sorted(after, key=len):
+        counts = {w: n[*context, w] for w in after[context]}
+        unlisted = n[context] - sum(counts.values())
+        gain = unlisted * math.log((unlisted + prior) / (n[context] + prior))
+        for w, c in counts.items():
+            p = chance(context[1:], w)
+            gain += c * math.log((c - 1 + (unlisted + prior) * p) / (n[context] - 1 + prior) / p)
+        if gain > 0:
+            rests[context] = (unlisted + prior) / (n[context] + prior)
+    assert rests and len(rests) < len(after)
+    score = lambda x, d: sum(math.log10(chance(tuple(x[max(i - d, 0) : i]), w)) for i, w in enumerate(x))
+    return {i: (len(x), sum((w,) in n for w in x), score(x, 0), score(x, depth)) for i, x in tokens.items()}
+
+
+@pytest.mark.parametrize("shared_runs", [1_000_000, 30, 0])
+def test_suffix_tree_matches_brute_force(docs, texts, shared_runs, monkeypatch):
+    """Whether runs are sent to the tasks or joined. In one text each letter is drawn without regard to those before it."""
+    monkeypatch.setattr(suffix_tree, "SHARED_RUNS", shared_runs)
+    drawn = " ".join(np.random.default_rng(1).choice(list("uvwxyz"), 4000))
+    docs, texts = docs.union(docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(drawn)})), {**texts, -1: drawn}
     tokens = {i: [*WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "")), None] for i, t in texts.items()}
-    seen = Counter(w for x in tokens.values() for w in x)
-    base = sum(seen.values()) + 0.5 * (len(seen) + 1)
-    for r in suffix_tree.score(docs, tree, counts).collect():
-        want = sum(math.log10((seen[w] + 0.5) / base) for w in tokens[r.doc_id])
-        assert r.n_tokens == r.n_known == len(tokens[r.doc_id]) and math.isclose(r.base_score, want, rel_tol=1e-9)
+    want = suffix_tree_scores(tokens, suffix_tree.DEPTH, suffix_tree.LEAST, suffix_tree.PRIOR)
+    clashing = docs.withColumn("score", docs.doc_id).withColumn("n_tokens", docs.text).withColumn("run", docs.text).withColumn("n", docs.text)
+    out = suffix_tree.score(clashing, suffix_tree.fit(docs)).collect()
+    assert len(out) == len(want)
+    for r in out:
+        assert np.allclose((r.n_tokens, r.n_known, r.base_score, r.score), want[r.doc_id], rtol=1e-9)
+
+
+def test_suffix_tree_scores_unknown_words(spark):
     ordered = spark.createDataFrame([("the first word leads to the second " * 20,)] * 30, "text string")
-    row = suffix_tree.score(ordered, *suffix_tree.fit(ordered)).first()
+    tree = suffix_tree.fit(ordered)
+    row = suffix_tree.score(spark.createDataFrame([("the unseen Word leads",)], "text string"), tree).first()
+    assert (row.n_tokens, row.n_known) == (5, 4) and math.isfinite(row.score)
+    row = suffix_tree.score(ordered, tree).first()
     assert row.base_score < row.score < 0
 
 
@@ -232,6 +275,6 @@ def test_stages_take_odd_and_empty_tables(spark, docs, labels, empty, tmp_path):
 
 def test_operators_take_an_empty_table(spark, docs, labels):
     none = docs.limit(0)
-    assert suffix_tree.score(none, *suffix_tree.fit(none)).count() == 0
+    assert suffix_tree.score(none, suffix_tree.fit(none)).count() == 0
     assert cotraining.quality(none, labels.limit(0)).count() == 0
     assert vector_links.cosine_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
