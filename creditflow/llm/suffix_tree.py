@@ -116,7 +116,7 @@ def _longer_runs(train: DataFrame, text: str, shorter: DataFrame, size: int) ->
     Both parts of such a run occur as often, so runs with a part that doesn't
     pass the filter of frequent ones needn't be counted.
     """
-    shared = train.sparkSession.sparkContext.broadcast(_filter(shorter.filter(F.col("n") >= LEAST)))
+    shared = train.sparkSession.sparkContext.broadcast(_filter(shorter))
 
     def found(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         *_, parts, runs = _runs(tokens, at, size)
@@ -175,8 +175,9 @@ def fit(train: DataFrame, text: str = "text", depth: int = DEPTH) -> SuffixTree:
     words = stored(_counted(train, text, ["run"], lambda tokens, at: tokens[None, :]), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tree = SuffixTree(words, total, distinct, depth)
-    parts = [words.select("run", "n", F.lit(True).alias("word"), F.lit(0.0).alias("more"))]
-    shorter = words.withColumn("p", (F.col("n") + 0.5) / F.lit(tree.base))
+    # The parts of a run with a row occur as often as it, so rarer words are in none.
+    parts = [words.filter(F.col("n") >= LEAST).select("run", "n", F.lit(True).alias("word"), F.lit(0.0).alias("more"))]
+    shorter = words.filter(F.col("n") >= LEAST).withColumn("p", (F.col("n") + 0.5) / F.lit(tree.base))
     for size in range(2, depth + 2):
         runs = _longer_runs(train, text, shorter, size)
         if runs.isEmpty():
@@ -189,7 +190,9 @@ def fit(train: DataFrame, text: str = "text", depth: int = DEPTH) -> SuffixTree:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.union(part)
-    tree.runs = stored(rows.groupBy("run").agg(F.sum("n").alias("n"), F.max("word").alias("word"), F.sum("more").alias("more")), "suffix-tree")
+    rows = rows.groupBy("run").agg(F.sum("n").alias("n"), F.max("word").alias("word"), F.sum("more").alias("more"))
+    rare = words.filter(F.col("n") < LEAST).select("run", "n", F.lit(True), F.lit(0.0))
+    tree.runs = stored(rows.union(rare), "suffix-tree")
     return tree
 
 
