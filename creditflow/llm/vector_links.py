@@ -7,13 +7,16 @@ lengths, and pairs that can't reach the threshold are dropped at once.
 
 The vectors are laid out in cells, by the side of the median on which their
 leading components lie, with as many halvings as keep cells at a given size. A
-vector is compared with all cells that can hold vectors close enough, so no
-link is lost. How many cells that leaves depends on the data: few if the
-leading components tell the vectors apart, all of them if no component does.
+vector is copied to all later cells that can hold vectors close enough, so no
+link is lost and two cells meet once. How many cells that leaves depends on the
+data: few if the leading components tell the vectors apart, all of them if no
+component does. Cells therefore grow with the table until a task is full: up
+to half a million vectors, a vector has no more than a fixed number of copies.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -28,8 +31,10 @@ from creditflow.llm.components import connected_components
 from creditflow.llm.tables import stored
 from creditflow.sources.tables import read_table
 
+#: Vectors in a cell: an eighth of all, but no fewer than CELL and no more than FULL_CELL.
 CELL = 4096
-VISITORS = 16_384
+FULL_CELL = 65_536
+CELLS = 8
 TILE = 512
 LEADING = 16
 _EXACT = 1e-9  # rounding that the bounds allow for
@@ -50,9 +55,9 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     """Index pairs of rows of ``a`` and ``b`` (of length 1) whose product is at least ``threshold``."""
     left = lambda x, d: np.sqrt(np.maximum((x[:, d:] ** 2).sum(axis=1), 0))
     d = min(LEADING, a.shape[1])
-    product = a[:, :d] @ b[:, :d].T
-    i, j = np.nonzero(product + np.outer(left(a, d), left(b, d)) >= threshold - _EXACT)
-    product = product[i, j]
+    reach = np.column_stack([a[:, :d], left(a, d)]) @ np.column_stack([b[:, :d], left(b, d)]).T
+    i, j = np.nonzero(reach >= threshold - _EXACT)
+    product = np.einsum("ij,ij->i", a[i, :d], b[j, :d])
     while d < a.shape[1]:
         end = min(2 * d, a.shape[1])
         product = product + np.einsum("ij,ij->i", a[i, d:end], b[j, d:end])
@@ -63,7 +68,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
 
 
 def _cells(distinct: DataFrame, components: np.ndarray, medians: np.ndarray, threshold: float) -> DataFrame:
-    """Replace ``unit`` by ``vector`` (turned, as bytes), ``cell`` and ``visits`` (all cells to compare with)."""
+    """Replace ``unit`` by ``vector`` (turned), ``cell`` and ``visits`` (its own and all later cells to compare with)."""
     reach, bits = 2 - 2 * threshold + _EXACT, len(medians)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,35 +83,35 @@ def _cells(distinct: DataFrame, components: np.ndarray, medians: np.ndarray, thr
                 found = [(cell, 0.0)]
                 for k in range(bits):
                     found += [(c ^ (1 << k), s + d[k]) for c, s in found if s + d[k] <= reach]
-                visits.append([c for c, _ in found])
+                visits.append([c for c, _ in found if c >= cell])
             columns = [batch.column(c) for c in ("node", "low", "copies", "size")]
-            columns += [pa.array([x.tobytes() for x in turned], pa.binary()), pa.array(own, pa.int32()), pa.array(visits, pa.list_(pa.int32()))]
+            vectors = pa.ListArray.from_arrays(np.arange(0, turned.size + 1, size, dtype=np.int32), turned.ravel())
+            columns += [vectors, pa.array(own, pa.int32()), pa.array(visits, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["node", "low", "copies", "size", "vector", "cell", "visits"])
 
     low = distinct.schema["low"].dataType.simpleString()
-    return distinct.mapInArrow(run, f"node string, low {low}, copies long, size int, vector binary, cell int, visits array<int>")
+    return distinct.mapInArrow(run, f"node string, low {low}, copies long, size int, vector array<double>, cell int, visits array<int>")
 
 
 def _compare(tasks: DataFrame, threshold: float) -> DataFrame:
     """Per vector and task: ``n`` linked rows, and an edge to the lowest vector that the task's links reach."""
 
     def run(table: pa.Table) -> pa.Table:
-        home = table["home"].to_numpy()
+        home, guest = table["home"].to_numpy(), table["guest"].to_numpy()
         nodes, copies = np.array(table["node"].to_pylist(), object), table["copies"].to_numpy()
-        vectors = np.stack([np.frombuffer(x) for x in table["vector"].to_pylist()])
+        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
         b, a = np.flatnonzero(home), np.flatnonzero(~home)
         total, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         _, same = np.unique(nodes, return_inverse=True)  # a vector may be in both roles
         first = np.full(same.max() + 1, len(nodes))
         np.minimum.at(first, same, label)
         label = first[same]
-        for start in range(0, len(a), TILE):
-            rows = a[start : start + TILE]
-            if not len(b):
-                break
-            i, j = linked_pairs(vectors[rows], vectors[b], threshold)
-            i, j = rows[i], b[j]
+        for start, other in itertools.product(range(0, len(a), TILE), range(0, len(b), CELL)):
+            rows, across = a[start : start + TILE], b[other : other + CELL]
+            i, j = linked_pairs(vectors[rows], vectors[across], threshold)
+            i, j = rows[i], across[j]
             np.add.at(total, i, copies[j])
+            np.add.at(total, j, np.where(guest[i], copies[i], 0))  # other cells come here once for both sides
             i, j = first[same[i]], first[same[j]]
             while True:
                 low = np.minimum(label[i], label[j])
@@ -142,7 +147,8 @@ def cosine_links(df: DataFrame, id_column: str = "vec_id", vector: str = "embedd
     if not n:
         return rows.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"), F.lit(True).alias("kept"))
     padded = distinct.withColumn("unit", F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(longest) - F.col("size"))))
-    components, bits = np.eye(longest), min(max(0, math.ceil(math.log2(n / CELL))), longest)
+    cell = min(max(CELL, math.ceil(n / CELLS)), FULL_CELL)
+    components, bits = np.eye(longest), min(max(0, math.ceil(math.log2(n / cell))), longest)
     if n > 1:
         components = PCA(k=longest, inputCol="x", outputCol="y").fit(padded.select(array_to_vector("unit").alias("x"))).pc.toArray()
     leading = [F.aggregate(F.zip_with("unit", F.array(*[F.lit(float(c)) for c in components[:, k]]), lambda x, c: x * c), F.lit(0.0), lambda s, x: s + x) for k in range(bits)]
@@ -152,13 +158,13 @@ def cosine_links(df: DataFrame, id_column: str = "vec_id", vector: str = "embedd
     # Full cells and their visitors are dealt out over several tasks.
     split = lambda key, parts, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(parts)).cast("int").alias(key)
     every = lambda key, parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias(key)
-    blocks = placed.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("blocks"))
-    guests = placed.select("size", "node", "copies", "vector", F.explode("visits").alias("cell"))
-    parts = guests.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / VISITORS).cast("int").alias("parts"))
+    blocks = placed.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / cell).cast("int").alias("blocks"))
+    guests = placed.select("size", "node", "copies", "vector", F.col("cell").alias("own"), F.explode("visits").alias("cell")).withColumn("guest", F.col("own") != F.col("cell"))
+    parts = guests.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / cell).cast("int").alias("parts"))
     sizes = stored(blocks.join(parts, ["size", "cell"]), "cells")
     columns = ["size", "cell", "node", "copies", "vector"]
-    homes = placed.join(sizes, ["size", "cell"]).select(*columns, F.lit(True).alias("home"), split("block", "blocks", 1), every("part", "parts"))
-    guests = guests.join(sizes, ["size", "cell"]).select(*columns, F.lit(False).alias("home"), every("block", "blocks"), split("part", "parts", 2))
+    homes = placed.join(sizes, ["size", "cell"]).select(*columns, F.lit(True).alias("home"), F.lit(False).alias("guest"), split("block", "blocks", 1), every("part", "parts"))
+    guests = guests.join(sizes, ["size", "cell"]).select(*columns, F.lit(False).alias("home"), "guest", every("block", "blocks"), split("part", "parts", 2))
     found = stored(_compare(homes.union(guests), threshold), "vector-links")
 
     links = found.groupBy("node").agg(F.sum("n").alias("n"))

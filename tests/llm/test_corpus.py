@@ -263,6 +263,16 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert got == {i: (int(close[i].sum()) - 1, int(low[i])) if i < 195 else (0, i) for i, _ in rows}
 
 
+def test_vectors_are_copied_to_few_cells(spark, monkeypatch):
+    """No component tells these vectors apart, so every cell meets every other one."""
+    monkeypatch.setattr(vector_links, "CELL", 10)
+    copied, compare = [], vector_links._compare
+    monkeypatch.setattr(vector_links, "_compare", lambda tasks, threshold: copied.append(tasks.count()) or compare(tasks, threshold))
+    rows = [(i, v) for i, v in enumerate(RANDOM.normal(size=(640, 24)).tolist())]
+    assert vector_links.cosine_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).count() == 640
+    assert copied[0] < 20 * 640
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_take_odd_and_empty_tables(spark, docs, labels, empty, tmp_path):
     labels.limit(0 if empty else 100).write.parquet(f"{tmp_path}/labels.parquet")
