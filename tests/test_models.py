@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from creditflow.operators.categories import CategoryEncoder
-from creditflow.operators.models import fit_forest, fit_linear, linear_terms, load_model, save_model, score
+from creditflow.operators.models import fit_forest, fit_linear, fit_logistic, linear_terms, load_model, save_model, score
 from creditflow.operators.neighbours import approximate_knn, exact_knn, smote
 from creditflow.plans.model_data import LABEL, model_rows
 from creditflow.plans.modelling import complete_rate_rows, linreg_fit, run_regress_target, score_latest_loans
@@ -41,6 +41,15 @@ def test_stored_forest_scores_like_the_fitted_one(spark, small_dir):
     assert score(model, unseen).count() == 5
 
 
+def test_fitted_models_carry_no_training_summary(spark):
+    """A summary would be shipped to the executors with every scored row's task."""
+    rows = spark.range(200).selectExpr("cast(id % 7 as double) as x", "concat('p', id % 3) as purpose", "cast(id % 2 as int) as label", "1D as weight")
+    logistic = fit_logistic(rows, ["x"], CategoryEncoder.fit_on(rows, "purpose", "vec"), "label", "weight")
+    for model in (logistic, fit_linear(rows, ["x"], "label")):
+        assert not any(getattr(stage, "hasSummary", False) for stage in model.stages)
+        assert model.transform(rows).count() == 200
+
+
 def test_thousands_of_categories_are_stored_with_the_model(spark):
     """Only the category tells the classes apart, and it has 5,000 values."""
     rows = spark.range(20_000).selectExpr("cast(id % 100 as double) as x", "concat('purpose ', id % 5000) as purpose", "cast(id % 5000 < 2500 as int) as label")
