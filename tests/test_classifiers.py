@@ -15,7 +15,7 @@ from creditflow.operators.models import load_model
 from creditflow.operators.sampling import stratified_quotas
 from creditflow.plans.model_data import LABEL, model_rows
 from creditflow.plans.modelling import (
-    LARGE_GRID, draw_points, run_classify_oversampled, run_classify_smote, run_classify_weighted, run_feature_importance,
+    LARGE_GRID, SMALL_GRID, _largest, draw_points, run_classify_oversampled, run_classify_smote, run_classify_weighted, run_feature_importance,
     mixed_synthetic_defaults, run_classify_logistic, run_param_search, run_stratified_cv_auc, score_latest_loans,
 )
 from creditflow.plans.schemas import LOAN_FEATURE_COLUMNS
@@ -106,6 +106,12 @@ def test_drawn_points_are_different_and_repeatable():
     assert sorted(draw_points(LARGE_GRID, 99, 1)) == sorted(LARGE_GRID)
 
 
+def test_smaller_forests_of_a_search_need_no_fit():
+    assert {_largest(p, SMALL_GRID) for p in SMALL_GRID} == {(200, 10, 1)}
+    points = [(50, 8, 1), (100, 4, 1), (50, 4, 1), (50, 4, 10)]
+    assert [_largest(p, points) for p in points] == [(50, 8, 1), (100, 4, 1), (100, 4, 1), (50, 4, 10)]
+
+
 def test_search_stores_the_best_point(spark, loans):
     uri = run_dir(spark, "test-search")
     rows = run_param_search(spark, loans, uri, [(3, 2, 1), (5, 4, 10)], k=2).collect()
